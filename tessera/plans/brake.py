@@ -358,3 +358,35 @@ def brake_arrival_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = work_path(spark, "quarantine", "brake_arrivals", data_tag(data_dir))
     checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
     return checked.select("arrival_id", "valid", "violations")
+
+
+# ---------------------------------------------------------------- regression
+
+def brake_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS of brake distance on travel speed and brake time, with intercept and fit statistics.
+
+    ``LinearRegression(solver='normal')`` builds the normal equations with
+    one distributed aggregate and solves the small system on the driver; its
+    summary gives standard errors, t values and two-sided p-values on
+    n - 3 degrees of freedom.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    predictors = ["travel_speed", "brake_time_sec"]
+    rows = brake_history(spark, data_dir).dropna(subset=["brake_distance_ft", *predictors])
+    data = VectorAssembler(inputCols=predictors, outputCol="features").transform(rows)
+    model = LinearRegression(featuresCol="features", labelCol="brake_distance_ft", solver="normal",
+                             regParam=0.0, fitIntercept=True, standardization=False).fit(data)
+    s = model.summary
+    estimates = [model.intercept, *model.coefficients.toArray().tolist()]
+    # the summary lists the intercept last
+    errors = [s.coefficientStandardErrors[-1], *s.coefficientStandardErrors[:-1]]
+    tvalues = [s.tValues[-1], *s.tValues[:-1]]
+    pvalues = [s.pValues[-1], *s.pValues[:-1]]
+    terms = ["(Intercept)", *predictors]
+    out = [(t, float(e), float(se), float(tv), float(pv), float(s.r2), int(s.numInstances))
+           for t, e, se, tv, pv in zip(terms, estimates, errors, tvalues, pvalues)]
+    return spark.createDataFrame(
+        out, "term string, estimate double, std_error double, t_value double, p_value double, "
+             "r_squared double, n long")

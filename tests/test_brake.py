@@ -134,3 +134,25 @@ def test_validation_rule_order(spark):
     assert out[1] == ["out_of_range_brake_time_sec", "out_of_range_brake_pressure100pct", "out_of_range_travel_speed"]
     assert out[2] == ["missing_road_type"]
     assert out[3] == ["bad_road_type"]
+
+
+def test_distance_regression(spark, sf_dir, duck):
+    got = brake.brake_distance_regression(spark, sf_dir).toPandas().set_index("term")
+    ev = duck.execute("SELECT DISTINCT * FROM brake_events").df().dropna(
+        subset=["brake_distance_ft", "travel_speed", "brake_time_sec"])
+    X = np.column_stack([np.ones(len(ev)), ev.travel_speed.to_numpy(float), ev.brake_time_sec.to_numpy(float)])
+    y = ev.brake_distance_ft.to_numpy(float)
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    n = len(y)
+    sigma2 = resid @ resid / (n - 3)
+    se = np.sqrt(np.diag(np.linalg.inv(X.T @ X)) * sigma2)
+    r2 = 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean()))
+    for i, term in enumerate(["(Intercept)", "travel_speed", "brake_time_sec"]):
+        row = got.loc[term]
+        assert math.isclose(row.estimate, beta[i], rel_tol=1e-7, abs_tol=1e-9)
+        assert math.isclose(row.std_error, se[i], rel_tol=1e-6)
+        assert math.isclose(row.t_value, beta[i] / se[i], rel_tol=1e-6)
+        normal_p = math.erfc(abs(row.t_value) / math.sqrt(2))
+        assert abs(row.p_value - normal_p) < 1e-3
+        assert math.isclose(row.r_squared, r2, rel_tol=1e-9) and row.n == n
