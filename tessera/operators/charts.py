@@ -60,13 +60,6 @@ def stacked_totals(df: DataFrame, x: str, stack: str, value: str, stack_order: S
     )
 
 
-def _sample_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated sample quantiles (position 1 + (n-1)p) per group."""
-    return df.groupBy(*by).agg(
-        *[F.percentile(value, p).alias(f"q{i}") for i, p in enumerate(probs)],
-    )
-
-
 def gaussian_kde(
     df: DataFrame,
     value: str,
@@ -76,27 +69,36 @@ def gaussian_kde(
 ) -> DataFrame:
     """Gaussian kernel density per group on an even grid, rule-of-thumb bandwidth.
 
-    bw = 0.9 min(s, IQR/1.34) n^-0.2 (falling back to s, |x1| or 1 when that is 0);
-    the grid spans [min - cut bw, max + cut bw].  Each value is expanded only
-    to grid points within 8 bandwidths (the kernel beyond is below 1e-14 of
-    its peak), then densities are summed per grid point.
+    bw = 0.9 min(s, IQR/1.34) n^-0.2 (falling back to s, |x1| or 1 when that
+    is 0; x1 is the smallest value); the grid spans [min - cut bw, max + cut bw].
+    Values are first counted per distinct value, so repeated measurements
+    are expanded once; each distinct value is expanded only to grid points
+    within 8 bandwidths (the kernel beyond is below 1e-14 of its peak) and
+    densities are summed per grid point.  Quartiles come from the exact
+    counting quantiles, never from a buffer of all values.
     """
+    from tessera.operators.ordering import keyed_join
+    from tessera.operators.profiling import exact_quantiles
+
     by = list(by)
     x = F.col(value)
-    rows = df.filter(x.isNotNull())
-    stats = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp(value).alias("s"),
-        F.percentile(value, 0.25).alias("q1"),
-        F.percentile(value, 0.75).alias("q3"),
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
-        F.min_by(value, F.lit(0)).alias("x1"),
+    rows = df.filter(x.isNotNull()).select(*by, x.cast("double").alias("_x"))
+    counts = rows.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    moments = counts.groupBy(*by).agg(
+        F.sum("_c").alias("n"),
+        F.sum(F.col("_c") * F.col("_x")).alias("_s1"),
+        F.min("_x").alias("lo"),
+        F.max("_x").alias("hi"),
     )
-    s = F.coalesce(F.col("s"), F.lit(0.0))
+    centred = keyed_join(counts, moments.select(*by, (F.col("_s1") / F.col("n")).alias("_mean")), by, "inner",
+                         broadcast=True)
+    spread = centred.groupBy(*by).agg(F.sum(F.col("_c") * F.pow(F.col("_x") - F.col("_mean"), 2)).alias("_ss"))
+    quarts = exact_quantiles(rows, by, "_x", [0.25, 0.75]).select(*by, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    stats = keyed_join(keyed_join(moments, spread, by, "inner"), quarts, by, "inner")
+    s = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).otherwise(F.lit(0.0))
     iqr_s = (F.col("q3") - F.col("q1")) / 1.34
     raw = F.lit(0.9) * F.least(s, iqr_s) * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    lo_fallback = F.when(s > 0, s).when(F.abs(F.col("x1")) > 0, F.abs(F.col("x1"))).otherwise(F.lit(1.0))
+    lo_fallback = F.when(s > 0, s).when(F.abs(F.col("lo")) > 0, F.abs(F.col("lo"))).otherwise(F.lit(1.0))
     bw = F.when(raw > 0, raw).otherwise(
         F.lit(0.9) * lo_fallback * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     )
@@ -107,18 +109,16 @@ def gaussian_kde(
         .select(*by, "n", "bw", "g0", "step")
     )
     reach = 8.0
-    from tessera.operators.ordering import keyed_join
-
-    joined = keyed_join(rows.select(*by, x.alias("_x")), grid, by, "inner", broadcast=True)
+    joined = keyed_join(counts, grid, by, "inner", broadcast=True)
     j_lo = F.greatest(F.ceil((F.col("_x") - reach * F.col("bw") - F.col("g0")) / F.col("step")), F.lit(0))
     j_hi = F.least(F.floor((F.col("_x") + reach * F.col("bw") - F.col("g0")) / F.col("step")), F.lit(points - 1))
     expanded = joined.select(
-        *by, "n", "bw", "g0", "step", "_x",
+        *by, "bw", "g0", "step", "_x", "_c",
         F.explode(F.sequence(j_lo.cast("int"), j_hi.cast("int"))).alias("j"),
     )
     gx = F.col("g0") + F.col("j") * F.col("step")
     z = (gx - F.col("_x")) / F.col("bw")
-    phi = F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+    phi = F.col("_c") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
     dens = expanded.groupBy(*by, "j").agg(F.sum(phi).alias("_k"))
     full = grid.select(*by, "n", "bw", "g0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
     out = keyed_join(full, dens, [*by, "j"], "left")
@@ -179,8 +179,3 @@ def local_linear_trend(points: DataFrame, x: str, y: str, grid_size: int = 80, s
         fitted.alias("fitted"),
         F.coalesce(F.col("n_points"), F.lit(0)).cast("long").alias("n_points"),
     )
-
-
-def stack_rank(values: Sequence[str]) -> Column:
-    """Helper: position of a value in a fixed list (1-based), for ordering."""
-    return F.array_position(F.array(*[F.lit(v) for v in values]), F.col("type"))

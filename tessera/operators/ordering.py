@@ -73,11 +73,23 @@ def add_order_buckets(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     bucket_col: str = "_bucket",
 ) -> DataFrame:
+    """Add ``bucket_col``: contiguous slices of each group's sort order (see ``order_buckets``)."""
+    return order_buckets(df, order, by, rows_per_bucket, bucket_col)[0]
+
+
+def order_buckets(
+    df: DataFrame,
+    order: Sequence[tuple[str, bool]],
+    by: Sequence[str] = (),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    bucket_col: str = "_bucket",
+) -> tuple[DataFrame, bool]:
     """Add ``bucket_col``: contiguous slices of each group's sort order.
 
     Groups above ``rows_per_bucket`` rows are cut at approximate quantiles of
     the first order key (computed only over those groups, then checkpointed so
     every later use sees the same cuts); smaller groups form one bucket.
+    Returns the frame and whether any group was cut.
     """
     key_name, ascending = order[0]
     key = _numeric_key(df, key_name)
@@ -91,7 +103,7 @@ def add_order_buckets(
         largest = df.count()
     nb = _bucket_count(largest, rows_per_bucket)
     if nb <= 1:
-        return df.withColumn(bucket_col, F.lit(0))
+        return df.withColumn(bucket_col, F.lit(0)), False
     probs = [i / nb for i in range(1, nb)]
     accuracy = max(10_000, 4 * nb)
     keyed = df.withColumn("_okey", key)
@@ -100,7 +112,7 @@ def add_order_buckets(
         lit_bounds = F.array(*[F.lit(float(b)) for b in bounds])
         return keyed.withColumn(
             bucket_col, F.size(F.filter(lit_bounds, lambda b: b < F.col("_okey")))
-        ).drop("_okey")
+        ).drop("_okey"), True
     hot = sized.filter(F.col("_n") > rows_per_bucket).select(*by)
     hot_rows = keyed_join(keyed, hot, by, "left_semi")
     checkpoint_root(df.sparkSession)
@@ -118,7 +130,7 @@ def add_order_buckets(
             F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_okey"))), F.lit(0)),
         )
         .drop("_okey", "_bounds")
-    )
+    ), True
 
 
 def running_totals(
@@ -144,7 +156,20 @@ def running_totals(
     if bucket is not None:
         d = df.withColumn("_bucket", bucket)
     else:
-        d = add_order_buckets(df, order, by, rows_per_bucket)
+        d, split = order_buckets(df, order, by, rows_per_bucket)
+        if not split:
+            # No group exceeds rows_per_bucket: one plain window per group is bounded.
+            w = (
+                Window.partitionBy(*by)
+                .orderBy(*[_as_sort(df, n, a) for n, a in order])
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            )
+            out = d.drop("_bucket")
+            if row_number:
+                out = out.withColumn(row_number, F.row_number().over(w).cast("long"))
+            for name, expr in sums.items():
+                out = out.withColumn(name, F.sum(expr).over(w))
+            return out
     value_cols = {f"_v{i}": expr for i, expr in enumerate(sums.values())}
     d = d.withColumns(value_cols) if value_cols else d
     aggs = [F.count(F.lit(1)).alias("_cnt")] + [F.sum(c).alias(f"_s{c}") for c in value_cols]
