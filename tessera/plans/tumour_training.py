@@ -50,7 +50,7 @@ def p_of(model: PipelineModel, cls: str = "M"):
     return vector_to_array("probability")[labels.index(cls)]
 
 
-def test_metrics(scored: DataFrame) -> dict:
+def holdout_metrics(scored: DataFrame) -> dict:
     """Accuracy, precision/recall/F1 of predicted M and both curve areas (PR from (0, 1))."""
     s = scored.select(
         (F.col("actual") == "M").cast("double").alias("label"),
@@ -126,7 +126,7 @@ def automated_model(spark: SparkSession, data_dir: str, estimator: str, name: st
     path = modelstore.model_path(spark, name, data_dir)
     modelstore.save_model(model, path)
     test = model.transform(parts.filter(F.col("part") == "test")).withColumn("p_m", p_of(model))
-    m = test_metrics(test)
+    m = holdout_metrics(test)
     sizes = {r["part"]: r["n_rows"] for r in sampling.part_sizes(parts).collect()}
     fitted_name = type(model.stages[-2]).__name__.replace("ClassificationModel", "")
     rows = [(p, int(sizes.get(p, 0)), *(m[k] if p == "test" else None for k in
@@ -181,7 +181,7 @@ def tumour_model_evaluation(spark: SparkSession, data_dir: str, store: str | Non
         modelstore.model_path(spark, model_name, data_dir))
     rows = tumour.labelled_scans(spark, data_dir).drop("label")
     scored = model.transform(rows).withColumn("p_m", p_of(model))
-    m = test_metrics(scored)
+    m = holdout_metrics(scored)
     record = spark.createDataFrame(
         [(m["accuracy"], m["area_under_pr"], m["area_under_roc"], "areaUnderROC", 0.3, 0.7, model_name,
           model_version, start)],
@@ -258,3 +258,20 @@ def tumour_mlp_training(spark: SparkSession, data_dir: str, seed: int = SEED, hi
         data += [(name, 2, o + 1, target, f"h{u + 1}", float(w2[o, u])) for u in range(hidden)]
         data.append((name, 2, o + 1, target, None, float(b2[o])))
     return spark.createDataFrame(data, COEFFICIENT_SCHEMA)
+
+
+def tumour_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importances of the saved automated boosted-tree and forest models (each sums to 1).
+
+    Importances are the trees' own impurity-gain totals, read from the fitted
+    stages; the model whose metrics name it is reported alongside.
+    """
+    rows = []
+    for name, train in ((GBT_MODEL, tumour_automated_gbt), (FOREST_MODEL, tumour_automated_forest)):
+        model = modelstore.load_or_train(spark, name, data_dir, lambda t=train: t(spark, data_dir).collect())
+        trees = model.stages[-2]
+        weights = trees.featureImportances.toArray()
+        total = float(weights.sum()) or 1.0
+        rows += [(name, type(trees).__name__.replace("ClassificationModel", ""), m, float(w) / total)
+                 for m, w in zip(MEASURES, weights)]
+    return spark.createDataFrame(rows, "model_name string, estimator string, predictor string, importance double")

@@ -104,3 +104,10 @@ def test_tanh_conversion_matches_sigmoid_network():
     t1, c1, t2, c2 = tt.mlp_weights_as_tanh(w, n_in, n_h, 2)
     a2 = t2 @ np.tanh(t1 @ x + c1) + c2
     assert np.allclose(a, a2)
+
+
+def test_tree_importance(spark, sf_dir):
+    got = tt.tumour_tree_importance(spark, sf_dir).toPandas()
+    for _, g in got.groupby("model_name"):
+        assert len(g) == 30 and np.isclose(g.importance.sum(), 1.0) and (g.importance >= 0).all()
+    assert set(got.estimator) == {"GBT", "RandomForest"}
