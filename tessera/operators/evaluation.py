@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import running_totals
+from tessera.session import checkpoint_root
 
 
 def accuracy_error(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -54,10 +55,13 @@ def threshold_counts(scored: DataFrame, score: str = "score", label: str = "labe
     """Cumulative (tp, fp) at each distinct score, descending, with totals P and N.
 
     Columns: threshold, point (1-based), pos/neg at the threshold, tp, fp.
+    The per-score counts are checkpointed once (they are at most as many
+    rows as distinct scores), so the passes that follow never rescore.
     """
+    checkpoint_root(scored.sparkSession)
     per = scored.groupBy(F.col(score).alias("threshold")).agg(
         F.sum(F.col(label)).cast("long").alias("pos"), F.count(F.lit(1)).alias("_n")
-    ).withColumn("neg", F.col("_n") - F.col("pos")).drop("_n")
+    ).withColumn("neg", F.col("_n") - F.col("pos")).drop("_n").checkpoint(eager=True)
     totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     p_total, n_total = int(totals["P"] or 0), int(totals["N"] or 0)
     cum = running_totals(
@@ -155,13 +159,14 @@ def lift_table(scored: DataFrame, targets: dict[str, str], actual: str, key: str
     each bucket reports cum_rows, cum_hits, its lowest and mean score.
     """
     spark = scored.sparkSession
+    checkpoint_root(spark)
     n = scored.count()
     cuts = cutoffs_for(n)
     long = scored.select(
         key, actual,
         F.inline(F.array(*[F.struct(F.lit(c).alias("target"), F.col(s).cast("double").alias("p"))
                            for c, s in targets.items()])),
-    )
+    ).checkpoint(eager=True)
     ranked = running_totals(long, order=[("p", False), (key, True)], by=["target"], row_number="_r")
     cut_arr = F.array(*[F.lit(c) for c in cuts])
     bucketed = ranked.withColumn("bucket", (F.size(F.filter(cut_arr, lambda c: c < F.col("_r"))) + 1).cast("int"))

@@ -10,13 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    PCA,
-    StandardScaler,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,16 +97,31 @@ class Projection:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], k: int) -> Projection:
+        """Means and the sample covariance from two aggregates, eigenvectors on the driver.
+
+        The covariance is p x p (465 entries for 30 columns), so only that
+        small matrix leaves the executors.
+        """
         cols = list(columns)
-        vec = VectorAssembler(inputCols=cols, outputCol="_x").transform(df.select(*cols))
-        centred = StandardScaler(inputCol="_x", outputCol="_c", withMean=True, withStd=False).fit(vec)
-        model = PCA(k=k, inputCol="_c", outputCol="_p").fit(centred.transform(vec))
-        comps = model.pc.toArray().copy()
+        x = {c: F.col(c).cast("double") for c in cols}
+        pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+        row = df.agg(*[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)],
+                     *[F.covar_samp(x[cols[i]], x[cols[j]]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+        mean = np.array([row[f"m{i}"] or 0.0 for i in range(len(cols))])
+        cov = np.zeros((len(cols), len(cols)))
+        for i, j in pairs:
+            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+        vals, vecs = np.linalg.eigh(cov)
+        order = np.argsort(vals)[::-1]
+        vals, vecs = vals[order], vecs[:, order]
+        comps = vecs[:, :k].copy()
         for j in range(comps.shape[1]):
             i = int(np.argmax(np.abs(comps[:, j])))
             if comps[i, j] < 0:
                 comps[:, j] = -comps[:, j]
-        return cls(cols, centred.mean.toArray(), comps, model.explainedVariance.toArray())
+        total = vals.sum()
+        explained = vals[:k] / total if total > 0 else np.zeros(k)
+        return cls(cols, mean, comps, explained)
 
     def project(self) -> list[Column]:
         """One expression per component: sum of centred value times loading."""
