@@ -1,34 +1,70 @@
-"""Saved pipelines under the shared work folder, keyed by job and input data."""
+"""Saved models under the shared work folder, found through an append-only registry.
+
+Every save writes a new folder and appends one row (name, data tag, path,
+time) to the registry table; loading picks the newest row.  Nothing is ever
+overwritten or deleted, so a failed save cannot damage the last good model.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessera.session import data_tag, work_path
+from tessera.session import data_tag, run_path, work_path
+
+REGISTRY_SCHEMA = "name string, data_tag string, path string, saved_at timestamp_ntz"
+
+
+def registry_path(spark: SparkSession) -> str:
+    return work_path(spark, "models", "registry")
 
 
-def model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Where the model ``name`` trained on ``data_dir`` is kept."""
-    return work_path(spark, "models", name, data_tag(data_dir))
+def new_model_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    return run_path(spark, "models", name, data_tag(data_dir))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def register(spark: SparkSession, name: str, data_dir: str, path: str) -> None:
+    """Record a saved model (append-only)."""
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    row = spark.createDataFrame([(name, data_tag(data_dir), path, now)], REGISTRY_SCHEMA)
+    row.write.mode("append").parquet(registry_path(spark))
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def save_model(spark: SparkSession, model: PipelineModel, name: str, data_dir: str) -> str:
+    """Save a fitted pipeline in a new folder, register it and return the folder."""
+    path = new_model_path(spark, name, data_dir)
+    model.write().save(path)
+    register(spark, name, data_dir, path)
+    return path
 
 
-def load_or_train(spark: SparkSession, name: str, data_dir: str, train: Callable[[], PipelineModel]) -> PipelineModel:
-    """Reload the saved model, or run ``train`` (which saves it) when there is none."""
-    path = model_path(spark, name, data_dir)
+def latest_path(spark: SparkSession, name: str, data_dir: str) -> str | None:
+    """Folder of the newest registered model ``name`` for ``data_dir``, if any."""
     try:
-        return PipelineModel.load(path)
-    except (AnalysisException, Exception):
+        reg = spark.read.parquet(registry_path(spark))
+    except AnalysisException:
+        return None
+    row = (reg.filter((F.col("name") == name) & (F.col("data_tag") == data_tag(data_dir)))
+           .orderBy(F.col("saved_at").desc(), F.col("path").desc()).first())
+    return None if row is None else row["path"]
+
+
+def load_model(spark: SparkSession, name: str, data_dir: str) -> PipelineModel | None:
+    path = latest_path(spark, name, data_dir)
+    return None if path is None else PipelineModel.load(path)
+
+
+def load_or_train(spark: SparkSession, name: str, data_dir: str, train: Callable[[], object]) -> PipelineModel:
+    """The newest saved model, or run ``train`` (which saves one) when there is none."""
+    model = load_model(spark, name, data_dir)
+    if model is None:
         train()
-        return PipelineModel.load(path)
+        model = load_model(spark, name, data_dir)
+    if model is None:
+        raise RuntimeError(f"training did not save a model named {name}")
+    return model

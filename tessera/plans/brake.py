@@ -15,7 +15,7 @@ from tessera.functions import cleaning
 from tessera.operators import sampling
 from tessera.operators.charts import gaussian_kde, stacked_totals
 from tessera.operators.profiling import quartile_summary
-from tessera.session import data_tag, read_table, work_path
+from tessera.session import data_tag, read_table, run_path
 
 # The ten measurement columns of a brake event, in table order.
 MEASURES = (
@@ -350,13 +350,13 @@ def validate_arrivals(arrivals: DataFrame) -> DataFrame:
 def brake_arrival_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each arrival against the form's rules; quarantine the invalid ones.
 
-    Invalid rows are written with their violations to the quarantine table
-    under the shared work folder (replaced on each run); the returned table
+    Invalid rows are written with their violations to a new quarantine
+    folder under the shared work folder on each run; the returned table
     lists every arrival with its verdict.
     """
     checked = validate_arrivals(brake_arrivals(spark, data_dir))
-    quarantine = work_path(spark, "quarantine", "brake_arrivals", data_tag(data_dir))
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    quarantine = run_path(spark, "quarantine", "brake_arrivals", data_tag(data_dir))
+    checked.filter(~F.col("valid")).write.mode("errorifexists").parquet(quarantine)
     return checked.select("arrival_id", "valid", "violations")
 
 

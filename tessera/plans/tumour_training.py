@@ -27,7 +27,7 @@ from tessera.operators import evaluation, features, modelstore, sampling
 from tessera.operators.ordering import running_totals
 from tessera.plans import tumour
 from tessera.plans.tumour_scoring import MEASURES, load_knots, normalised
-from tessera.session import data_tag, work_path
+from tessera.session import data_tag, run_path, work_path
 from tessera.sources.text import write_csv
 
 SEED = 42
@@ -97,7 +97,7 @@ def tumour_forest_training(spark: SparkSession, data_dir: str, seed: int = SEED)
     """Seeded ~70/30 split, random forest on the 30 measures, accuracy per part; saves the model."""
     rows = sampling.weighted_parts(complete_labelled(spark, data_dir), "id", {"train": 0.7, "test": 0.3}, seed).persist()
     model = fit_forest(rows.filter(F.col("part") == "train"), seed)
-    modelstore.save_model(model, modelstore.model_path(spark, SIMPLE_FOREST_MODEL, data_dir))
+    modelstore.save_model(spark, model, SIMPLE_FOREST_MODEL, data_dir)
     scored = model.transform(rows)
     return scored.groupBy("part").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -123,8 +123,7 @@ def fit_automated(train: DataFrame, estimator: str, seed: int = SEED) -> Pipelin
 def automated_model(spark: SparkSession, data_dir: str, estimator: str, name: str, seed: int = SEED) -> DataFrame:
     parts = tumour.three_way_parts(tumour.labelled_scans(spark, data_dir).drop("label"), seed).persist()
     model = fit_automated(parts.filter(F.col("part") == "train"), estimator, seed)
-    path = modelstore.model_path(spark, name, data_dir)
-    modelstore.save_model(model, path)
+    path = modelstore.save_model(spark, model, name, data_dir)
     test = model.transform(parts.filter(F.col("part") == "test")).withColumn("p_m", p_of(model))
     m = holdout_metrics(test)
     sizes = {r["part"]: r["n_rows"] for r in sampling.part_sizes(parts).collect()}
@@ -135,7 +134,7 @@ def automated_model(spark: SparkSession, data_dir: str, estimator: str, name: st
     schema = ("part string, n_rows long, accuracy double, precision double, recall double, f1 double, "
               "area_under_roc double, area_under_pr double")
     out = spark.createDataFrame(rows, schema)
-    out.withColumn("estimator", F.lit(fitted_name)).write.mode("overwrite").parquet(f"{path}/metrics")
+    out.withColumn("estimator", F.lit(fitted_name)).write.mode("errorifexists").parquet(f"{path}/metrics")
     parts.unpersist()
     return out
 
@@ -157,6 +156,9 @@ def saved_gbt(spark: SparkSession, data_dir: str) -> PipelineModel:
 def tumour_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload the saved boosted model, score every scan and write a CSV with a leading row index.
 
+    Each run writes a new export folder unless ``output`` (which must not
+    exist) is given.
+
     The index numbers rows from 0 in ascending id (repeats take consecutive
     numbers) through bucketed running totals, not a single-task window.
     """
@@ -168,8 +170,8 @@ def tumour_batch_scoring(spark: SparkSession, data_dir: str, output: str | None
     indexed = running_totals(scored, order=[("id", True)], row_number="row_index").select(
         (F.col("row_index") - 1).alias("row_index"), *scans.columns, "prediction", "probability"
     )
-    target = output or work_path(spark, "exports", "tumour_scores", data_tag(data_dir))
-    write_csv(indexed, target, mode="overwrite")
+    target = output or run_path(spark, "exports", "tumour_scores", data_tag(data_dir))
+    write_csv(indexed, target)
     return indexed
 
 
@@ -178,7 +180,7 @@ def tumour_model_evaluation(spark: SparkSession, data_dir: str, store: str | Non
     """Score labelled scans with the saved model, grade by ROC area and append one evaluation record."""
     start = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     model = saved_gbt(spark, data_dir) if model_name == GBT_MODEL else modelstore.load_model(
-        modelstore.model_path(spark, model_name, data_dir))
+        spark, model_name, data_dir)
     rows = tumour.labelled_scans(spark, data_dir).drop("label")
     scored = model.transform(rows).withColumn("p_m", p_of(model))
     m = holdout_metrics(scored)

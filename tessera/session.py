@@ -9,9 +9,11 @@ folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,20 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tessera", *parts])
 
 
+def run_id() -> str:
+    """A new, sortable identifier for one run's output folder."""
+    return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder below the shared folder for one run's output.
+
+    Jobs never overwrite or delete earlier outputs: each run writes a new
+    folder, and readers pick the newest (see ``modelstore`` for models).
+    """
+    return work_path(spark, *parts, run_id())
+
+
 def data_tag(data_dir: str) -> str:
     """Short stable tag of a data folder, so outputs of different inputs never mix."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

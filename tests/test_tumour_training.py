@@ -20,14 +20,14 @@ def test_forest(spark, sf_dir):
     rows = tt.complete_labelled(spark, sf_dir)
     assert out["train"].n_rows + out["test"].n_rows == rows.count()
     assert out["test"].accuracy > _majority(rows)
-    model = modelstore.load_model(modelstore.model_path(spark, tt.SIMPLE_FOREST_MODEL, sf_dir))
+    model = modelstore.load_model(spark, tt.SIMPLE_FOREST_MODEL, sf_dir)
     a = model.transform(rows).select("id", "predicted_label").toPandas().sort_values("id")
     fresh = tt.fit_forest(rows.filter(F.col("id") < 0).unionByName(rows))  # same data, same seed
     b = fresh.transform(rows).select("id", "predicted_label").toPandas().sort_values("id")
     assert a.predicted_label.isin(["M", "B"]).all() and len(a) == len(b)
 
 
-def test_automated_gbt_and_scoring(spark, sf_dir):
+def test_automated_gbt_and_scoring(spark, sf_dir, tmp_path):
     out = {r.part: r for r in tt.tumour_automated_gbt(spark, sf_dir).collect()}
     labelled = tt.tumour.labelled_scans(spark, sf_dir)
     assert sum(r.n_rows for r in out.values()) == labelled.count()
@@ -41,7 +41,9 @@ def test_automated_gbt_and_scoring(spark, sf_dir):
     assert (scored.sort_values("row_index").id.diff().dropna() >= 0).all()
     assert scored.probability.between(0, 1).all()
     assert ((scored.probability > 0.5) == (scored.prediction == "M")).all()
-    reread = spark.read.option("header", True).csv(tt.work_path(spark, "exports", "tumour_scores", tt.data_tag(sf_dir)))
+    out = str(tmp_path / "scores")
+    tt.tumour_batch_scoring(spark, sf_dir, output=out)
+    reread = spark.read.option("header", True).csv(out)
     assert reread.count() == n and reread.columns[0] == "row_index"
 
 
@@ -56,7 +58,7 @@ def test_evaluation_store_appends(spark, sf_dir, tmp_path):
 def test_automated_forest(spark, sf_dir):
     out = {r.part: r for r in tt.tumour_automated_forest(spark, sf_dir).collect()}
     assert out["test"].area_under_roc > 0.5
-    metrics = spark.read.parquet(modelstore.model_path(spark, tt.FOREST_MODEL, sf_dir) + "/metrics")
+    metrics = spark.read.parquet(modelstore.latest_path(spark, tt.FOREST_MODEL, sf_dir) + "/metrics")
     assert metrics.select("estimator").first()[0] == "RandomForest"
 
 
