@@ -62,6 +62,28 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
+def count_below(bounds: Column, x: Column, max_len: int) -> Column:
+    """Number of elements of the sorted array ``bounds`` that are < ``x`` (binary search).
+
+    A lower-bound search written as an ``aggregate`` over ceil(log2) steps,
+    so assigning a row to one of many buckets costs O(log buckets) inside
+    generated code instead of a scan of every boundary.
+    """
+    steps = max(1, math.ceil(math.log2(max_len + 1)) + 1)
+    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        below = F.element_at(bounds, mid + 1) < x
+        return F.when(
+            acc["lo"] < acc["hi"],
+            F.when(below, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
+            .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))),
+        ).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
     return int(min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket)))))
 
@@ -108,10 +130,10 @@ def order_buckets(
     accuracy = max(10_000, 4 * nb)
     keyed = df.withColumn("_okey", key)
     if not by:
-        bounds = keyed.agg(F.percentile_approx("_okey", probs, accuracy).alias("b")).first()["b"]
+        bounds = sorted(set(keyed.agg(F.percentile_approx("_okey", probs, accuracy).alias("b")).first()["b"]))
         lit_bounds = F.array(*[F.lit(float(b)) for b in bounds])
         return keyed.withColumn(
-            bucket_col, F.size(F.filter(lit_bounds, lambda b: b < F.col("_okey")))
+            bucket_col, count_below(lit_bounds, F.col("_okey"), len(bounds))
         ).drop("_okey"), True
     hot = sized.filter(F.col("_n") > rows_per_bucket).select(*by)
     hot_rows = keyed_join(keyed, hot, by, "left_semi")
@@ -127,7 +149,7 @@ def order_buckets(
         keyed_join(keyed, bounds_df, by, "left", broadcast=small)
         .withColumn(
             bucket_col,
-            F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_okey"))), F.lit(0)),
+            F.coalesce(count_below(F.col("_bounds"), F.col("_okey"), nb), F.lit(0)),
         )
         .drop("_okey", "_bounds")
     ), True
@@ -225,15 +247,15 @@ def flag_first_k(
             raise ValueError("a single k needs by=()")
         quota = None
     else:
-        quota = k.select(*by, F.col("k").cast("long").alias("k"))
+        quota = k.select(*by, F.col("k").cast("long").alias("_k"))
     nb = max(16, _bucket_count(total, rows_per_bucket))
     d = df.withColumn("_b", F.least(F.floor(F.col(u) * nb), F.lit(nb - 1)).cast("int"))
     counts = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.withColumn("_cum", F.sum("_n").over(w)).withColumn("_before", F.col("_cum") - F.col("_n"))
-    qj = keyed_join(cum, quota, by, "inner", broadcast=True) if by else cum.withColumn("k", F.lit(int(k)))
-    cut = qj.filter((F.col("_before") < F.col("k")) & (F.col("_cum") >= F.col("k"))).select(
-        *by, "_b", (F.col("k") - F.col("_before")).alias("_r")
+    qj = keyed_join(cum, quota, by, "inner", broadcast=True) if by else cum.withColumn("_k", F.lit(int(k)))
+    cut = qj.filter((F.col("_before") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
+        *by, "_b", (F.col("_k") - F.col("_before")).alias("_r")
     )
     candidates = keyed_join(d, cut, [*by, "_b"], "inner", broadcast=True)
     wr = Window.partitionBy(*by).orderBy(F.col(u), F.col(tie))
@@ -256,8 +278,8 @@ def flag_first_k(
     limits = keyed_join(quota, thr, by, "left")
     flagged = keyed_join(df, limits, by, "left", broadcast=_small(quota)).withColumn(
         out,
-        F.when(F.col("k").isNull() | (F.col("k") <= 0), F.lit(False))
+        F.when(F.col("_k").isNull() | (F.col("_k") <= 0), F.lit(False))
         .when(F.col("_tu").isNull(), F.lit(True))
         .otherwise(at_or_before),
     )
-    return flagged.drop("k", "_tu", "_tt")
+    return flagged.drop("_k", "_tu", "_tt")
