@@ -1,7 +1,8 @@
 """tessera: tabular analytics and predictive modelling as Spark jobs.
 
-The package turns a data-science workshop's notebooks, scripts and saved
-models into DataFrame jobs that run unchanged from a laptop to a cluster:
+The package expresses loading, shaping, profiling, model training, scoring
+and evaluation as DataFrame jobs that run unchanged from a laptop to a
+cluster:
 
 * ``sources``   -- readers and writers (CSV, JSON lines, JDBC, Parquet tables)
 * ``functions`` -- column expressions (cleaning, dates, keyed hashing, JSON)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 TWO_32 = float(2**32)
 
 
-def unit_hash(seed: int | str, key: str | Column) -> Column:
-    """Uniform value in [0, 1) derived from ``seed`` and ``key``."""
+def unit_hash(seed: int | str | Column, key: str | Column) -> Column:
+    """Uniform value in [0, 1) derived from ``seed`` and ``key``; ``seed`` may be a column."""
     k = F.col(key) if isinstance(key, str) else key
-    h = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
+    s = seed if isinstance(seed, Column) else F.lit(str(seed))
+    h = F.md5(F.concat(s.cast("string"), F.lit(":"), k.cast("string")))
     return F.conv(F.substring(h, 1, 8), 16, 10).cast("long") / F.lit(TWO_32)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,15 @@ def std_scaler(inp: str = "raw_features", out: str = "features") -> StandardScal
     return StandardScaler(inputCol=inp, outputCol=out, withMean=False, withStd=True)
 
 
+def _merge(na: int, ma: np.ndarray, m2a: np.ndarray, nb: int, mb: np.ndarray, m2b: np.ndarray):
+    """Combine (count, mean, centred cross-product) moments of two row sets."""
+    if na == 0:
+        return nb, mb, m2b
+    n = na + nb
+    delta = mb - ma
+    return n, ma + delta * nb / n, m2a + m2b + np.outer(delta, delta) * na * nb / n
+
+
 class Projection:
     """Principal components fitted on centred columns, with a sign convention.
 
@@ -97,20 +107,33 @@ class Projection:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], k: int) -> Projection:
-        """Means and the sample covariance from two aggregates, eigenvectors on the driver.
+        """Mean and sample covariance from per-partition moments, eigenvectors on the driver.
 
-        The covariance is p x p (465 entries for 30 columns), so only that
-        small matrix leaves the executors.
+        Each task reduces its rows to (n, mean, centred cross-products) with
+        NumPy; the driver merges the per-partition moments (Chan's pairwise
+        update, numerically stable) and diagonalises the p x p matrix.
         """
         cols = list(columns)
-        x = {c: F.col(c).cast("double") for c in cols}
-        pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-        row = df.agg(*[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)],
-                     *[F.covar_samp(x[cols[i]], x[cols[j]]).alias(f"c{i}_{j}") for i, j in pairs]).first()
-        mean = np.array([row[f"m{i}"] or 0.0 for i in range(len(cols))])
-        cov = np.zeros((len(cols), len(cols)))
-        for i, j in pairs:
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+        p = len(cols)
+
+        def moments(batches):
+            n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
+            for pdf in batches:
+                x = pdf[cols].to_numpy(dtype=float)
+                if len(x) == 0:
+                    continue
+                nb, mb = len(x), x.mean(axis=0)
+                cb = x - mb
+                n, mean, m2 = _merge(n, mean, m2, nb, mb, cb.T @ cb)
+            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+        parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
+            moments, "n long, mean array<double>, m2 array<double>").collect()
+        n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
+        for r in parts:
+            if r["n"]:
+                n, mean, m2 = _merge(n, mean, m2, r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(p, p))
+        cov = m2 / (n - 1) if n > 1 else np.zeros((p, p))
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]
         vals, vecs = vals[order], vecs[:, order]

@@ -9,7 +9,6 @@ with ``flag_first_k`` (no global sort); sizes use decimal arithmetic so
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from decimal import ROUND_CEILING, ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -17,16 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import TWO_32
+from tessera.functions.hashing import unit_hash
 from tessera.operators.ordering import ROWS_PER_BUCKET, flag_first_k, running_totals
 
 
 def keyed_uniform(seed: int | str | Column, key: str | Column) -> Column:
-    """Uniform [0, 1) value from ``md5('<seed>:<key>')``; ``seed`` may be a column."""
-    k = F.col(key) if isinstance(key, str) else key
-    s = seed if isinstance(seed, Column) else F.lit(str(seed))
-    h = F.md5(F.concat(s.cast("string"), F.lit(":"), k.cast("string")))
-    return F.conv(F.substring(h, 1, 8), 16, 10).cast("long") / F.lit(TWO_32)
+    """The keyed uniform hash of ``functions.hashing`` (seed may be a column)."""
+    return unit_hash(seed, key)
 
 
 def decimal_ceil(p: float, n: int) -> int:
@@ -151,12 +147,7 @@ def part_sizes(df: DataFrame, part: str = "part") -> DataFrame:
     return df.groupBy(part).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse delivered copies: rows equal in ``keys`` are copies of one record."""
-    return df.dropDuplicates(list(keys))
-
-
 __all__ = [
     "keyed_uniform", "decimal_ceil", "weighted_parts", "exact_split", "exact_sample",
-    "stratified_split", "stratified_folds", "bootstrap_weights", "part_sizes", "dedupe_on",
+    "stratified_split", "stratified_folds", "bootstrap_weights", "part_sizes",
 ]

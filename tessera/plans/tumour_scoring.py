@@ -338,9 +338,9 @@ def tumour_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumour_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss increase when each normalised measure is held at its mean, normalised to sum 1.
 
-    Means come from one aggregate; all 31 losses (the model's and one per
-    measure) come from a second single aggregate, each a closed-form shift
-    of the logit: z_f = z - w_f (x_f - mean_f).
+    Means come from one aggregate; the logit is computed once per row, and
+    all 31 losses (the model's and one per measure) come from a second
+    single aggregate, each a closed-form shift of it: z_f = z - w_f (x_f - mean_f).
     """
     knots = load_knots(spark, data_dir)
     weights = load_weights(spark, data_dir, LOGIT)
@@ -352,9 +352,10 @@ def tumour_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     zc = F.lit(float(sum(w["weight"] for w in weights if w["input"] is None))) + _sum(
         [F.col(m) * F.lit(w_of.get(m, 0.0)) for m in MEASURES]
     )
-    y = F.col("_y")
-    losses = [F.avg(evaluation.log_loss_terms(zc, y)).alias("_base")] + [
-        F.avg(evaluation.log_loss_terms(zc - F.lit(w_of.get(m, 0.0)) * (F.col(m) - F.lit(means[m] or 0.0)), y)).alias(m)
+    normed = normed.withColumn("_z", zc)
+    y, z = F.col("_y"), F.col("_z")
+    losses = [F.avg(evaluation.log_loss_terms(z, y)).alias("_base")] + [
+        F.avg(evaluation.log_loss_terms(z - F.lit(w_of.get(m, 0.0)) * (F.col(m) - F.lit(means[m] or 0.0)), y)).alias(m)
         for m in MEASURES
     ]
     got = normed.agg(*losses).first().asDict()

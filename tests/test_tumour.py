@@ -39,7 +39,7 @@ def test_exact_split_size(spark):
     assert {r.part: r["count"] for r in parts} == {"test": 200, "train": 369}
 
 
-def test_hash_reference_value(spark):
+def test_hash_known_value(spark):
     from pyspark.sql import functions as F
 
     from tessera.functions.hashing import unit_hash
