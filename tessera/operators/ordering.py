@@ -92,7 +92,7 @@ def add_order_buckets(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     bucket_col: str = "_bucket",
 ) -> DataFrame:
     """Add ``bucket_col``: contiguous slices of each group's sort order (see ``order_buckets``)."""
@@ -103,7 +103,7 @@ def order_buckets(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     bucket_col: str = "_bucket",
 ) -> tuple[DataFrame, bool]:
     """Add ``bucket_col``: contiguous slices of each group's sort order.
@@ -113,6 +113,7 @@ def order_buckets(
     every later use sees the same cuts); smaller groups form one bucket.
     Returns the frame and whether any group was cut.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     key_name, ascending = order[0]
     key = _numeric_key(df, key_name)
     if not ascending:
@@ -162,7 +163,7 @@ def running_totals(
     row_number: str | None = "row_number",
     sums: dict[str, Column] | None = None,
     bucket: Column | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Row numbers and running sums within ``by`` groups in ``order``.
 
@@ -229,7 +230,7 @@ def flag_first_k(
     k: int | DataFrame,
     by: Sequence[str] = (),
     out: str = "selected",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Flag exactly the first ``k`` rows of each group in ``(u, tie)`` order.
 
@@ -241,6 +242,7 @@ def flag_first_k(
     the full table and no large window.
     """
     by = list(by)
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     total = df.count()
     if isinstance(k, int):
         if by:

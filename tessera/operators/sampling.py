@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_hash
-from tessera.operators.ordering import ROWS_PER_BUCKET, flag_first_k, running_totals
+from tessera.operators import ordering
+from tessera.operators.ordering import flag_first_k, running_totals
 
 
 def keyed_uniform(seed: int | str | Column, key: str | Column) -> Column:
@@ -79,7 +80,7 @@ def stratified_split(df: DataFrame, key: str, stratum: str, train_fraction: floa
 
 
 def stratified_folds(df: DataFrame, key: str, stratum: str, k: int = 10, repeats: int = 3, seed: int = 1,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """(key, repeat, fold) for ``repeats`` independent stratified k-fold partitions.
 
     Within each repeat and stratum, rows are ranked by their own hash and
@@ -87,7 +88,7 @@ def stratified_folds(df: DataFrame, key: str, stratum: str, k: int = 10, repeats
     rank uses hash buckets, so no stratum is ranked by a single task.
     """
     n = df.count()
-    nb = max(1, min(1 << 16, math.ceil(n / rows_per_bucket)))
+    nb = max(1, min(1 << 16, math.ceil(n / (rows_per_bucket or ordering.ROWS_PER_BUCKET))))
     rep = df.select(key, stratum, F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
     rep = rep.withColumn("_u", keyed_uniform(F.concat(F.lit(f"{seed}:"), F.col("repeat")), key))
     ranked = running_totals(
