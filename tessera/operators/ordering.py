@@ -197,14 +197,17 @@ def running_totals(
     d = d.withColumns(value_cols) if value_cols else d
     aggs = [F.count(F.lit(1)).alias("_cnt")] + [F.sum(c).alias(f"_s{c}") for c in value_cols]
     per_bucket = d.groupBy(*by, "_bucket").agg(*aggs)
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *by,
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off_cnt"),
-        *[F.coalesce(F.sum(f"_s{c}").over(before), F.lit(0)).alias(f"_off{c}") for c in value_cols],
-    )
-    joined = keyed_join(d, offsets, [*by, "_bucket"], "inner", broadcast=_small(per_bucket))
+    if by:
+        before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            *by,
+            "_bucket",
+            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off_cnt"),
+            *[F.coalesce(F.sum(f"_s{c}").over(before), F.lit(0)).alias(f"_off{c}") for c in value_cols],
+        )
+        joined = keyed_join(d, offsets, [*by, "_bucket"], "inner", broadcast=_small(per_bucket))
+    else:
+        joined = d.join(F.broadcast(_prefix_offsets(per_bucket, list(value_cols))), "_bucket", "inner")
     w = (
         Window.partitionBy(*by, "_bucket")
         .orderBy(*[_as_sort(df, n, a) for n, a in order])
@@ -218,6 +221,28 @@ def running_totals(
     return out.drop("_bucket", "_off_cnt", *value_cols, *[f"_off{c}" for c in value_cols])
 
 
+def _prefix_offsets(per_bucket: DataFrame, value_cols: list[str]) -> DataFrame:
+    """Offsets of each bucket of one ordered table, summed on the driver.
+
+    There is one row per bucket (at most MAX_BUCKETS), so the prefix sums
+    are computed from the collected counts instead of a window that would
+    run in a single task.
+    """
+    rows = sorted(per_bucket.collect(), key=lambda r: r["_bucket"])
+    sum_cols = [f"_s{c}" for c in value_cols]
+    totals = {"_cnt": 0, **{c: 0 for c in sum_cols}}
+    out = []
+    for r in rows:
+        out.append((int(r["_bucket"]), totals["_cnt"], *[totals[c] for c in sum_cols]))
+        totals["_cnt"] += r["_cnt"]
+        for c in sum_cols:
+            totals[c] += r[c] or 0
+    types = {f.name: f.dataType.simpleString() for f in per_bucket.schema.fields}
+    schema = ", ".join(["_bucket int", "_off_cnt long", *[f"_off{c} {types[f'_s{c}']}" for c in value_cols]])
+    spark = per_bucket.sparkSession
+    return spark.createDataFrame(out, schema)
+
+
 def _small(per_bucket: DataFrame) -> bool:
     """Size check before broadcasting a per-bucket table."""
     return per_bucket.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import contextlib
 import io
-import re
 
 import pytest
 
@@ -20,7 +19,24 @@ def plan_text(df, mode: str = "formatted") -> str:
     return out.getvalue()
 
 
-UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\n]*\], \[\], \[")
+def unpartitioned_windows(text: str) -> list[str]:
+    """Window operators printed without a partition spec (two bracket groups instead of three)."""
+    found = []
+    for line in text.splitlines():
+        i = line.find("Window [")
+        if i < 0:
+            continue
+        groups, depth = 0, 0
+        for ch in line[i + len("Window "):]:
+            if ch == "[":
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups += 1
+        if groups < 3:
+            found.append(line.strip())
+    return found
 
 
 @pytest.mark.parametrize("job", [
@@ -39,7 +55,7 @@ def test_no_unpartitioned_window_at_scale(spark, sf_dir, job, monkeypatch):
     """With buckets forced small (as on a large table), every window is partitioned."""
     monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 50)
     text = plan_text(job(spark, sf_dir), mode="simple")
-    assert not UNPARTITIONED_WINDOW.search(text)
+    assert not unpartitioned_windows(text)
 
 
 @pytest.mark.parametrize("job", [
@@ -68,4 +84,6 @@ def test_detector_flags_a_global_window(spark):
     from pyspark.sql import functions as F
 
     df = spark.range(10).withColumn("rn", F.row_number().over(Window.orderBy("id")))
-    assert UNPARTITIONED_WINDOW.search(plan_text(df, mode="simple"))
+    assert unpartitioned_windows(plan_text(df, mode="simple"))
+    parted = spark.range(10).withColumn("rn", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not unpartitioned_windows(plan_text(parted, mode="simple"))
