@@ -54,7 +54,7 @@ def sightings_iso_dates(raw: DataFrame, pivot: int = 69) -> DataFrame:
     """Keep every row; ``Reports`` becomes ISO ``yyyy-mm-dd`` text or null."""
     return raw.select(
         short_date_iso("Reports", pivot).alias("Reports"),
-        F.col("Count").cast("int").alias("Count"),
+        F.col("Count").try_cast("int").alias("Count"),
         F.col("shape").cast("string").alias("shape"),
     )
 
