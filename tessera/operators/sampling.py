@@ -101,47 +101,68 @@ def stratified_folds(df: DataFrame, key: str, stratum: str, k: int = 10, repeats
 
 
 def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int = 1,
-                      rows_per_bucket: int = 200_000) -> DataFrame:
+                      rows_per_bucket: int = 200_000, top_buckets: int = 1024) -> DataFrame:
     """(key, replicate, weight, out_of_bag): n draws with replacement per replicate.
 
-    Exact multinomial in two stages: the n draws of a replicate are first
-    shared among hash buckets of keys (a small driver-side multinomial over
-    bucket sizes), then each bucket shares its draws among its keys inside
-    one pandas task.  Weights sum to n exactly, every key is equally likely
-    on every draw, and the result depends only on seed and keys.
+    An exact multinomial in three levels, each bounded:
+
+    1. keys fall into at most ``top_buckets`` hash buckets; the driver shares
+       each replicate's n draws among them (one multinomial over bucket
+       sizes, replicates x top_buckets numbers);
+    2. each (replicate, bucket) shares its draws among the bucket's
+       sub-buckets in a small pandas task that sees only sub-bucket counts;
+    3. each (replicate, sub-bucket), about ``rows_per_bucket`` keys, shares
+       its draws among its keys in one pandas task.
+
+    Weights sum to n exactly, every key is equally likely on every draw,
+    and the result depends only on the seed and the keys.
     """
     spark = df.sparkSession
     n = df.count()
-    nb = max(1, math.ceil(n / rows_per_bucket))
-    keyed = df.select(key).withColumn(
-        "_b", F.least(F.floor(keyed_uniform(seed, key) * nb), F.lit(nb - 1)).cast("int")
-    )
-    sizes = {r["_b"]: r["n"] for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()}
+    leaves = max(1, math.ceil(n / rows_per_bucket))
+    b1 = max(1, min(top_buckets, leaves))
+    b2 = max(1, math.ceil(leaves / b1))
+    seed_int = int(seed)
+    leaf = F.least(F.floor(keyed_uniform(seed, key) * (b1 * b2)), F.lit(b1 * b2 - 1)).cast("long")
+    keyed = df.select(key).withColumn("_leaf", leaf).select(
+        key, (F.col("_leaf") / b2).cast("int").alias("_b"), (F.col("_leaf") % b2).cast("int").alias("_sb"))
+    leaf_counts = keyed.groupBy("_b", "_sb").agg(F.count(F.lit(1)).alias("_m"))
+    sizes = {r["_b"]: r["n"] for r in leaf_counts.groupBy("_b").agg(F.sum("_m").alias("n")).collect()}
     buckets = sorted(sizes)
     probs = np.array([sizes[b] for b in buckets], dtype=float) / max(n, 1)
-    draws = []
+    top = []
     for r in range(1, replicates + 1):
-        rng = np.random.default_rng([int(seed), r])
+        rng = np.random.default_rng([seed_int, r])
         counts = rng.multinomial(n, probs) if n else np.zeros(len(buckets), dtype=int)
-        draws += [(r, int(b), int(c)) for b, c in zip(buckets, counts)]
-    draws_df = spark.createDataFrame(draws, "replicate int, _b int, _draws long")
-    rows = keyed.select(key, "_b", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    rows = rows.join(F.broadcast(draws_df), ["replicate", "_b"])
+        top += [(r, int(b), int(c)) for b, c in zip(buckets, counts)]
+    top_df = spark.createDataFrame(top, "replicate int, _b int, _top long")
+
+    def share_sub(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_sb", kind="mergesort")
+        r, b = int(pdf["replicate"].iloc[0]), int(pdf["_b"].iloc[0])
+        m = pdf["_m"].to_numpy(dtype=float)
+        rng = np.random.default_rng([seed_int, r, b, 2])
+        draws = rng.multinomial(int(pdf["_top"].iloc[0]), m / m.sum())
+        return pd.DataFrame({"replicate": r, "_b": b, "_sb": pdf["_sb"].to_numpy(), "_draws": draws.astype("int64")})
+
+    mid = leaf_counts.join(F.broadcast(top_df), "_b").groupBy("replicate", "_b").applyInPandas(
+        share_sub, "replicate int, _b int, _sb int, _draws long")
+    rows = keyed.select(key, "_b", "_sb", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    small_mid = replicates * b1 * b2 <= 1_000_000
+    rows = rows.join(F.broadcast(mid) if small_mid else mid, ["replicate", "_b", "_sb"])
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, replicate int, weight int, out_of_bag boolean"
-    seed_int = int(seed)
 
     def share(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key, kind="mergesort")
         m = len(pdf)
-        r = int(pdf["replicate"].iloc[0])
-        b = int(pdf["_b"].iloc[0])
-        rng = np.random.default_rng([seed_int, r, b, 1])
+        r, b, sb = int(pdf["replicate"].iloc[0]), int(pdf["_b"].iloc[0]), int(pdf["_sb"].iloc[0])
+        rng = np.random.default_rng([seed_int, r, b, sb, 1])
         w = rng.multinomial(int(pdf["_draws"].iloc[0]), np.full(m, 1.0 / m))
         return pd.DataFrame({key: pdf[key].to_numpy(), "replicate": r, "weight": w.astype("int32"),
                              "out_of_bag": w == 0})
 
-    return rows.groupBy("replicate", "_b").applyInPandas(share, schema)
+    return rows.groupBy("replicate", "_b", "_sb").applyInPandas(share, schema)
 
 
 def part_sizes(df: DataFrame, part: str = "part") -> DataFrame:

@@ -156,3 +156,18 @@ def test_distance_regression(spark, sf_dir, duck):
         normal_p = math.erfc(abs(row.t_value) / math.sqrt(2))
         assert abs(row.p_value - normal_p) < 1e-3
         assert math.isclose(row.r_squared, r2, rel_tol=1e-9) and row.n == n
+
+
+def test_bootstrap_three_levels_exact(spark):
+    """Forcing many buckets and sub-buckets keeps every replicate summing to n."""
+    from tessera.operators.sampling import bootstrap_weights
+
+    ids = spark.range(5000).withColumnRenamed("id", "event_id")
+    got = bootstrap_weights(ids, "event_id", replicates=5, seed=3, rows_per_bucket=40, top_buckets=8).toPandas()
+    assert len(got) == 5 * 5000
+    assert (got.groupby("replicate").weight.sum() == 5000).all()
+    again = bootstrap_weights(ids.repartition(7), "event_id", replicates=5, seed=3, rows_per_bucket=40, top_buckets=8).toPandas()
+    key = ["event_id", "replicate"]
+    assert got.sort_values(key).weight.tolist() == again.sort_values(key).weight.tolist()
+    share = got.groupby("replicate").out_of_bag.mean()
+    assert ((share - 0.368).abs() < 0.03).all()
