@@ -25,8 +25,8 @@ def equal_width_histogram(df: DataFrame, value: str, by: Sequence[str] = (), bin
     rows = df.filter(F.col(value).isNotNull())
     lo, hi = rows.agg(F.min(value), F.max(value)).first()
     if lo is None:
-        spark = df.sparkSession
-        return spark.createDataFrame([], "bin int, lower double, upper double, n long")
+        lo, hi = 0.0, 0.0
+    lo, hi = float(lo), float(hi)
     width = (hi - lo) / bins
     if width > 0:
         b = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
