@@ -71,8 +71,8 @@ def gaussian_kde(
 
     bw = 0.9 min(s, IQR/1.34) n^-0.2 (falling back to s, |x1| or 1 when that
     is 0; x1 is the smallest value); the grid spans [min - cut bw, max + cut bw].
-    Values are first counted per distinct value, so repeated measurements
-    are expanded once; each distinct value is expanded only to grid points
+    Values are first counted per distinct value (checkpointed once, as every
+    later step reads the counts), so repeated measurements are expanded once; each distinct value is expanded only to grid points
     within 8 bandwidths (the kernel beyond is below 1e-14 of its peak) and
     densities are summed per grid point.  Quartiles come from the exact
     counting quantiles, never from a buffer of all values.
@@ -82,8 +82,11 @@ def gaussian_kde(
 
     by = list(by)
     x = F.col(value)
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     rows = df.filter(x.isNotNull()).select(*by, x.cast("double").alias("_x"))
-    counts = rows.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = rows.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
     moments = counts.groupBy(*by).agg(
         F.sum("_c").alias("n"),
         F.sum(F.col("_c") * F.col("_x")).alias("_s1"),
@@ -93,7 +96,8 @@ def gaussian_kde(
     centred = keyed_join(counts, moments.select(*by, (F.col("_s1") / F.col("n")).alias("_mean")), by, "inner",
                          broadcast=True)
     spread = centred.groupBy(*by).agg(F.sum(F.col("_c") * F.pow(F.col("_x") - F.col("_mean"), 2)).alias("_ss"))
-    quarts = exact_quantiles(rows, by, "_x", [0.25, 0.75]).select(*by, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    quarts = exact_quantiles(counts, by, "_x", [0.25, 0.75], weight="_c").select(
+        *by, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     stats = keyed_join(keyed_join(moments, spread, by, "inner"), quarts, by, "inner")
     s = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).otherwise(F.lit(0.0))
     iqr_s = (F.col("q3") - F.col("q1")) / 1.34

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import keyed_join, running_totals
+from tessera.session import checkpoint_root
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,17 +46,25 @@ def to_long(df: DataFrame, columns: Sequence[str], name: str = "column", value:
     return df.select(*keep, F.inline(pairs))
 
 
-def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                    weight: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position 1 + (n-1)p) per group, exactly.
 
     Distinct values are counted per group (ties collapse, so a 0/1 flag is
     two rows), a bucketed running count gives each distinct value its rank
-    range, and the needed order statistics are picked by range.  Output: by
-    columns, ``n`` and ``q0, q1, ...`` in the order of ``probs``.
+    range, and the needed order statistics are picked by range.  The count
+    table is checkpointed once, as several steps read it.  ``weight`` names
+    a column of counts when the input is already one row per distinct value.
+    Output: by columns, ``n`` and ``q0, q1, ...`` in the order of ``probs``.
     """
     by = list(by)
+    checkpoint_root(long.sparkSession)
     vals = long.filter(F.col(value).isNotNull())
-    counts = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    if weight is None:
+        counts = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    else:
+        counts = vals.select(*by, value, F.col(weight).cast("long").alias("_c"))
+    counts = counts.checkpoint(eager=True)
     cum = running_totals(counts, order=[(value, True)], by=by, row_number=None, sums={"_cum": F.col("_c")})
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))
     pos = F.lit(1.0) + (F.col("n") - 1) * F.col("p")
