@@ -77,7 +77,7 @@ def gaussian_kde(
     densities are summed per grid point.  Quartiles come from the exact
     counting quantiles, never from a buffer of all values.
     """
-    from tessera.operators.ordering import keyed_join
+    from tessera.operators.ordering import fits_broadcast, keyed_join
     from tessera.operators.profiling import exact_quantiles
 
     by = list(by)
@@ -93,8 +93,9 @@ def gaussian_kde(
         F.min("_x").alias("lo"),
         F.max("_x").alias("hi"),
     )
+    few_groups = fits_broadcast(moments) if by else True
     centred = keyed_join(counts, moments.select(*by, (F.col("_s1") / F.col("n")).alias("_mean")), by, "inner",
-                         broadcast=True)
+                         broadcast=few_groups)
     spread = centred.groupBy(*by).agg(F.sum(F.col("_c") * F.pow(F.col("_x") - F.col("_mean"), 2)).alias("_ss"))
     quarts = exact_quantiles(counts, by, "_x", [0.25, 0.75], weight="_c").select(
         *by, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
@@ -113,7 +114,7 @@ def gaussian_kde(
         .select(*by, "n", "bw", "g0", "step")
     )
     reach = 8.0
-    joined = keyed_join(counts, grid, by, "inner", broadcast=True)
+    joined = keyed_join(counts, grid, by, "inner", broadcast=few_groups)
     j_lo = F.greatest(F.ceil((F.col("_x") - reach * F.col("bw") - F.col("g0")) / F.col("step")), F.lit(0))
     j_hi = F.least(F.floor((F.col("_x") + reach * F.col("bw") - F.col("g0")) / F.col("step")), F.lit(points - 1))
     expanded = joined.select(

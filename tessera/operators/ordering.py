@@ -243,9 +243,13 @@ def _prefix_offsets(per_bucket: DataFrame, value_cols: list[str]) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-def _small(per_bucket: DataFrame) -> bool:
-    """Size check before broadcasting a per-bucket table."""
-    return per_bucket.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Size check before broadcasting a side table: at most ``max_rows`` rows."""
+    limit = BROADCAST_ROWS if max_rows is None else max_rows
+    return table.limit(limit + 1).count() <= limit
+
+
+_small = fits_broadcast
 
 
 def flag_first_k(
@@ -280,11 +284,12 @@ def flag_first_k(
     counts = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.withColumn("_cum", F.sum("_n").over(w)).withColumn("_before", F.col("_cum") - F.col("_n"))
-    qj = keyed_join(cum, quota, by, "inner", broadcast=True) if by else cum.withColumn("_k", F.lit(int(k)))
+    quota_small = fits_broadcast(quota) if by else True
+    qj = keyed_join(cum, quota, by, "inner", broadcast=quota_small) if by else cum.withColumn("_k", F.lit(int(k)))
     cut = qj.filter((F.col("_before") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
         *by, "_b", (F.col("_k") - F.col("_before")).alias("_r")
     )
-    candidates = keyed_join(d, cut, [*by, "_b"], "inner", broadcast=True)
+    candidates = keyed_join(d, cut, [*by, "_b"], "inner", broadcast=quota_small)
     wr = Window.partitionBy(*by).orderBy(F.col(u), F.col(tie))
     thr = (
         candidates.withColumn("_rn", F.row_number().over(wr))

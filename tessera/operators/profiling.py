@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import keyed_join, running_totals
+from tessera.operators.ordering import fits_broadcast, keyed_join, running_totals
 from tessera.session import checkpoint_root
 
 
@@ -58,6 +58,9 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Seque
     Output: by columns, ``n`` and ``q0, q1, ...`` in the order of ``probs``.
     """
     by = list(by)
+    if not by:
+        one = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], value, probs, weight)
+        return one.drop("_all")
     checkpoint_root(long.sparkSession)
     vals = long.filter(F.col(value).isNotNull())
     if weight is None:
@@ -78,7 +81,7 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Seque
         .union(targets.select(*by, "qi", F.col("_hi").alias("_r")))
         .distinct()
     )
-    picked = keyed_join(cum, ranks, by, "inner", broadcast=True).filter(
+    picked = keyed_join(cum, ranks, by, "inner", broadcast=fits_broadcast(ranks)).filter(
         (F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))
     ).select(*by, "qi", "_r", F.col(value).alias("_v"))
     lo = picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
