@@ -49,6 +49,7 @@ JOBS = {
     "heart_encode_categories": heart.heart_encode_categories,
     "heart_failure_forest_training": heart.heart_failure_forest_training,
     "heart_failure_request_scoring": heart.heart_failure_request_scoring,
+    "heart_failure_model_evaluation": heart.heart_failure_model_evaluation,
     "heart_index_strings": heart.heart_index_strings,
     "heart_times_ten_udf": heart.heart_times_ten_udf,
     "heart_weighted_split": heart.heart_weighted_split,
