@@ -92,16 +92,28 @@ def loan_top_regions(spark: SparkSession, data_dir: str, k: int = 2) -> DataFram
 def loan_projects_head(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Bounded preview: the first n projects by id (id, borrower), via SQL over a view.
 
-    Copies of a project collapse in a grouped subquery; the ordered limit is a
-    distributed top-n, so only n rows per task reach the final merge.
+    The inner ``ORDER BY id LIMIT m`` is a distributed top-m (each task keeps
+    m rows), so only m rows are deduplicated instead of every project.  When
+    those m rows already hold n distinct ids they are provably the first n
+    (copies of an id sort together); otherwise m grows.
     """
     view = register_projects(spark, data_dir)
-    return spark.sql(
-        f"""
-        SELECT id, any_value(borrower) AS borrower
-        FROM {view} GROUP BY id ORDER BY id LIMIT {int(n)}
-        """
-    )
+    m = max(4 * int(n), 16)
+    total = None
+    while True:
+        head = spark.sql(
+            f"""
+            SELECT id, any_value(borrower) AS borrower
+            FROM (SELECT id, borrower FROM {view} ORDER BY id LIMIT {m}) top_rows
+            GROUP BY id ORDER BY id LIMIT {int(n)}
+            """
+        )
+        if head.count() >= n:
+            return head
+        total = total if total is not None else spark.table(view).count()
+        if m >= total:
+            return head
+        m *= 8
 
 
 def sector_names(projects: DataFrame) -> DataFrame:
