@@ -110,7 +110,8 @@ def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int =
        each replicate's n draws among them (one multinomial over bucket
        sizes, replicates x top_buckets numbers);
     2. each (replicate, bucket) shares its draws among the bucket's
-       sub-buckets in a small pandas task that sees only sub-bucket counts;
+       sub-buckets in a small pandas task that sees only sub-bucket counts
+       (skipped when buckets are small enough to have one sub-bucket);
     3. each (replicate, sub-bucket), about ``rows_per_bucket`` keys, shares
        its draws among its keys in one pandas task.
 
@@ -145,8 +146,11 @@ def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int =
         draws = rng.multinomial(int(pdf["_top"].iloc[0]), m / m.sum())
         return pd.DataFrame({"replicate": r, "_b": b, "_sb": pdf["_sb"].to_numpy(), "_draws": draws.astype("int64")})
 
-    mid = leaf_counts.join(F.broadcast(top_df), "_b").groupBy("replicate", "_b").applyInPandas(
-        share_sub, "replicate int, _b int, _sb int, _draws long")
+    if b2 == 1:
+        mid = top_df.select("replicate", "_b", F.lit(0).alias("_sb"), F.col("_top").alias("_draws"))
+    else:
+        mid = leaf_counts.join(F.broadcast(top_df), "_b").groupBy("replicate", "_b").applyInPandas(
+            share_sub, "replicate int, _b int, _sb int, _draws long")
     rows = keyed.select(key, "_b", "_sb", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     small_mid = replicates * b1 * b2 <= 1_000_000
     rows = rows.join(F.broadcast(mid) if small_mid else mid, ["replicate", "_b", "_sb"])
