@@ -72,19 +72,22 @@ def gaussian_kde(
     bw = 0.9 min(s, IQR/1.34) n^-0.2 (falling back to s, |x1| or 1 when that
     is 0; x1 is the smallest value); the grid spans [min - cut bw, max + cut bw].
     Values are first counted per distinct value (checkpointed once, as every
-    later step reads the counts), so repeated measurements are expanded once; each distinct value is expanded only to grid points
-    within 8 bandwidths (the kernel beyond is below 1e-14 of its peak) and
-    densities are summed per grid point.  Quartiles come from the exact
+    later step reads the counts), so repeated measurements are expanded
+    once; each distinct value is expanded only to grid points within 8
+    bandwidths (the kernel beyond is below 1e-14 of its peak) and densities
+    are summed per grid point.  Quartiles come from the exact
     counting quantiles, never from a buffer of all values.
     """
     from tessera.operators.ordering import fits_broadcast, keyed_join
     from tessera.operators.profiling import exact_quantiles
-
-    by = list(by)
-    x = F.col(value)
     from tessera.session import checkpoint_root
 
+    by = list(by)
+    if not by:
+        one = gaussian_kde(df.withColumn("_all", F.lit(0)), value, ["_all"], points, cut)
+        return one.drop("_all")
     checkpoint_root(df.sparkSession)
+    x = F.col(value)
     rows = df.filter(x.isNotNull()).select(*by, x.cast("double").alias("_x"))
     counts = rows.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
     moments = counts.groupBy(*by).agg(

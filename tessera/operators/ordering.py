@@ -51,8 +51,13 @@ def _numeric_key(df: DataFrame, name: str) -> Column:
 
 def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                broadcast: bool = False) -> DataFrame:
-    """Join on ``keys`` where null equals null (a null group is still a group)."""
+    """Join on ``keys`` where null equals null (a null group is still a group).
+
+    At least one key is required, so this can never turn into a cross join.
+    """
     keys = list(keys)
+    if not keys:
+        raise ValueError("keyed_join needs at least one key")
     r = right.select(
         *[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys]
     )
