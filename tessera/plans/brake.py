@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import cleaning
+from tessera.functions.hashing import unit_hash_sql
 from tessera.operators import sampling
 from tessera.operators.charts import gaussian_kde, stacked_totals
 from tessera.operators.profiling import quartile_summary
@@ -294,6 +295,36 @@ def brake_time_density(spark: SparkSession, data_dir: str, points: int = 512) ->
 
 # ---------------------------------------------------------------- samples and splits
 
+_VALID_TYPES = "lower(trim(type)) IN ('aggressive', 'distracted', 'quality')"
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, lower(trim(type)) AS type FROM brake_events WHERE {_VALID_TYPES}),
+h AS (SELECT *, {unit_hash_sql(DEFAULT_SEED, 'event_id')} AS u FROM ev),
+r AS (SELECT event_id, type, row_number() OVER (PARTITION BY type ORDER BY u, event_id) AS rn,
+             COUNT(*) OVER (PARTITION BY type) AS n FROM h)
+SELECT event_id, type,
+       CASE WHEN rn <= CEIL(CAST(n AS DECIMAL(38, 0)) * CAST(0.7 AS DECIMAL(38, 18))) THEN 'train' ELSE 'test' END AS part
+FROM r
+"""
+
+SAMPLE_FRACTION_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, VIN, type, brake_distance_ft, braking_score FROM brake_events),
+h AS (SELECT *, {unit_hash_sql(DEFAULT_SEED, 'event_id')} AS u FROM ev),
+r AS (SELECT *, row_number() OVER (ORDER BY u, event_id) AS rn, COUNT(*) OVER () AS n FROM h)
+SELECT event_id, VIN, type, brake_distance_ft, braking_score FROM r
+WHERE rn <= FLOOR(CAST(n AS DECIMAL(38, 0)) * CAST(0.33 AS DECIMAL(38, 18)) + 0.5)
+"""
+
+FOLDS_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, lower(trim(type)) AS type FROM brake_events WHERE {_VALID_TYPES}),
+rep AS (SELECT event_id, type, r.rep AS repeat FROM ev, range(1, 4) r(rep)),
+h AS (SELECT *, ('0x' || substr(md5('{DEFAULT_SEED}:' || CAST(repeat AS VARCHAR) || ':' || CAST(event_id AS VARCHAR)), 1, 8))::BIGINT
+                / 4294967296.0 AS u FROM rep)
+SELECT event_id, CAST(repeat AS INTEGER) AS repeat,
+       CAST((row_number() OVER (PARTITION BY repeat, type ORDER BY u, event_id) - 1) % 10 + 1 AS INTEGER) AS fold
+FROM h
+"""
+
 def brake_stratified_split(spark: SparkSession, data_dir: str, p: float = 0.7, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per driver type exactly ceil(p n_type) events to train, the rest to test."""
     events = labelled_history(spark, data_dir).select("event_id", "type")

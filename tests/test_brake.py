@@ -171,3 +171,9 @@ def test_bootstrap_three_levels_exact(spark):
     assert got.sort_values(key).weight.tolist() == again.sort_values(key).weight.tolist()
     share = got.groupby("replicate").out_of_bag.mean()
     assert ((share - 0.368).abs() < 0.03).all()
+
+
+def test_split_sample_folds_against_sql(spark, sf_dir, duck):
+    assert_same(brake.brake_stratified_split(spark, sf_dir), duck.execute(brake.STRATIFIED_SPLIT_SQL).df())
+    assert_same(brake.brake_sample_fraction(spark, sf_dir), duck.execute(brake.SAMPLE_FRACTION_SQL).df())
+    assert_same(brake.brake_assign_folds(spark, sf_dir), duck.execute(brake.FOLDS_SQL).df())
