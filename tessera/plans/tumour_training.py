@@ -157,7 +157,8 @@ def tumour_batch_scoring(spark: SparkSession, data_dir: str, output: str | None
     """Reload the saved boosted model, score every scan and write a CSV with a leading row index.
 
     Each run writes a new export folder unless ``output`` (which must not
-    exist) is given.
+    exist) is given.  The written file is returned, read back with its
+    declared schema, so the scoring runs once.
 
     The index numbers rows from 0 in ascending id (repeats take consecutive
     numbers) through bucketed running totals, not a single-task window.
@@ -172,7 +173,8 @@ def tumour_batch_scoring(spark: SparkSession, data_dir: str, output: str | None
     )
     target = output or run_path(spark, "exports", "tumour_scores", data_tag(data_dir))
     write_csv(indexed, target)
-    return indexed
+    return (spark.read.schema(indexed.schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
 
 
 def tumour_model_evaluation(spark: SparkSession, data_dir: str, store: str | None = None,
