@@ -132,6 +132,27 @@ def pr_curve(scored: DataFrame, score: str = "score", label: str = "label",
     return out.select(F.col("point").cast("int"), "recall", "precision", F.lit(auc).cast("double").alias("auc"))
 
 
+def curve_areas(scored: DataFrame, score: str = "score", label: str = "label",
+                pr_start: tuple[float, float] | None = (0.0, 1.0)) -> tuple[float | None, float | None]:
+    """ROC and PR trapezoid areas from one cumulative pass (same values as the curve functions)."""
+    cum, p_total, n_total = threshold_counts(scored, score, label)
+    if not p_total:
+        return None, None
+    tp, fp, pos, neg = F.col("tp"), F.col("fp"), F.col("pos"), F.col("neg")
+    if n_total:
+        roc_seg = ((fp - (fp - neg)) / n_total) * ((tp + (tp - pos)) / p_total) / 2
+    else:
+        roc_seg = F.lit(None).cast("double")
+    prev_all = tp - pos + fp - neg
+    precision = tp / (tp + fp)
+    first = F.lit(pr_start[1]) if pr_start is not None else precision
+    precision0 = F.when(prev_all > 0, (tp - pos) / prev_all).otherwise(first)
+    recall0 = F.when(prev_all > 0, (tp - pos) / p_total).otherwise(F.lit(0.0))
+    pr_seg = (tp / p_total - recall0) * (precision + precision0) / 2
+    row = cum.agg(F.sum(roc_seg).alias("roc"), F.sum(pr_seg).alias("pr")).first()
+    return row["roc"], row["pr"]
+
+
 def area_under(curve: DataFrame) -> float | None:
     row = curve.select("auc").first()
     return None if row is None else row[0]

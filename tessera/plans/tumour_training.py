@@ -68,8 +68,7 @@ def holdout_metrics(scored: DataFrame) -> dict:
     precision = tp / (tp + fp) if tp + fp else 0.0
     recall = tp / (tp + fn) if tp + fn else 0.0
     f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-    roc = evaluation.area_under(evaluation.roc_curve(s))
-    pr = evaluation.area_under(evaluation.pr_curve(s))
+    roc, pr = evaluation.curve_areas(s)
     s.unpersist()
     return {"accuracy": c["accuracy"], "precision": precision, "recall": recall, "f1": f1,
             "area_under_roc": roc, "area_under_pr": pr}

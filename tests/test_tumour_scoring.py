@@ -38,6 +38,9 @@ def test_curves(spark, sf_dir, duck):
     assert_same(ts.tumour_roc_curve(spark, sf_dir), duck.execute(ts.ROC_SQL).df(), ordered=False)
     assert_same(ts.tumour_pr_curve(spark, sf_dir), duck.execute(ts.PR_SQL).df(), ordered=False)
     assert_same(ts.tumour_logit_grade(spark, sf_dir), duck.execute(ts.GRADE_SQL).df())
+    roc, pr = evaluation.curve_areas(ts.labelled_scores(spark, sf_dir))
+    assert math.isclose(roc, duck.execute(ts.ROC_SQL).df().auc.iloc[0], rel_tol=1e-9)
+    assert math.isclose(pr, duck.execute(ts.PR_SQL).df().auc.iloc[0], rel_tol=1e-9)
 
 
 def _expand(spark, tp, fp, fn, tn):
@@ -55,6 +58,7 @@ def test_golden_areas(spark):
         assert math.isclose(evaluation.area_under(evaluation.roc_curve(df)), roc, rel_tol=1e-12)
         assert math.isclose(evaluation.area_under(evaluation.pr_curve(df)), pr_start, rel_tol=1e-12)
         assert math.isclose(evaluation.area_under(evaluation.pr_curve(df, start=None)), pr_first, rel_tol=1e-12)
+        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(evaluation.curve_areas(df), (roc, pr_start)))
         tp, fp, fn, tn = cells
         balanced = (tp / (tp + fn) + tn / (tn + fp)) / 2
         assert math.isclose(evaluation.area_under(evaluation.roc_curve(df)), balanced, rel_tol=1e-12)
