@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Distinct pieces a worker remembers before it starts over (about 200 bytes each).
+#: Distinct pieces a worker remembers (about 200 bytes each).
 PIECES_KEPT = 1_000_000
 
 #: A space inside a run of white space: here the tokenizer's pieces don't start at every space.
@@ -47,18 +47,22 @@ class TextEncoder:
         """The ids of each whole text; a null text counts as empty."""
         texts = [t or "" for t in texts]
         split = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self._spaced) > PIECES_KEPT:
-            self._spaced.clear()
         known = self._spaced
-        new = {p for pieces in split if pieces for p in pieces[1:] if p not in known}
-        if new:
-            new = list(new)
-            known.update(zip(new, self._encode([" " + p for p in new])))
+        new = list({p for pieces in split if pieces for p in pieces[1:] if p not in known})
+        full = len(known) + len(new) > PIECES_KEPT
+        if full and 8 * len(new) > sum(len(pieces) for pieces in split if pieces):
+            known.clear()  # mostly new pieces: these texts are of another kind
+            full = False
+        known.update(zip(new, self._encode([" " + p for p in new])))
         first = iter(self._encode([t if pieces is None else pieces[0] for t, pieces in zip(texts, split)]))
-        return [
+        ids = [
             next(first) if pieces is None else b"".join([next(first), *map(known.__getitem__, pieces[1:])])
             for pieces in split
         ]
+        if full:  # the pieces met first are the common ones; later ones are kept for this call alone
+            for p in new:
+                del known[p]
+        return ids
 
 
 def encoder(path: str) -> TextEncoder:
