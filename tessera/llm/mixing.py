@@ -20,7 +20,7 @@ from tessera.operators.ordering import keyed_join, running_totals
 from tessera.session import checkpoint_root, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 2_000
 
 
 def words_in(text: str = "text") -> Column:
