@@ -53,6 +53,8 @@ JOBS = {
     "heart_index_strings": heart.heart_index_strings,
     "heart_times_ten_udf": heart.heart_times_ten_udf,
     "heart_weighted_split": heart.heart_weighted_split,
+    "driver_type_request_scoring": requests.driver_type_request_scoring,
+    "loan_sector_commitments": loans.loan_sector_commitments,
     "loan_projects_head": loans.loan_projects_head,
     "loan_region_counts": loans.loan_region_counts,
     "loan_sector_names": loans.loan_sector_names,

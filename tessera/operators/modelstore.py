@@ -1,7 +1,8 @@
 """Saved models under the shared work folder, found through an append-only registry.
 
-Every save writes a new folder and appends one row (name, data tag, path,
-time) to the registry table; loading picks the newest row.  Nothing is ever
+Every save writes a new folder and appends one row (name, data tag, training
+files, path, time) to the registry table; loading picks the newest row whose
+training files are unchanged.  Nothing is ever
 overwritten or deleted, so a failed save cannot damage the last good model.
 """
 
@@ -17,7 +18,9 @@ from pyspark.sql.utils import AnalysisException
 
 from tessera.session import data_tag, run_path, work_path
 
-REGISTRY_SCHEMA = "name string, data_tag string, path string, saved_at timestamp_ntz"
+REGISTRY_SCHEMA = "name string, data_tag string, inputs string, path string, saved_at timestamp_ntz"
+#: The table that models learn from, by the first word of their names.
+TRAINING_TABLES = {"driver": "brake_events", "heart": "heart_patients", "tumour": "tumour_scans"}
 
 
 def registry_path(spark: SparkSession) -> str:
@@ -28,10 +31,18 @@ def new_model_path(spark: SparkSession, name: str, data_dir: str) -> str:
     return run_path(spark, "models", name, data_tag(data_dir))
 
 
+def training_inputs(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A fingerprint of the files a model learns from: their number, size and times."""
+    path = f"{data_dir.rstrip('/')}/{TRAINING_TABLES[name.split('_')[0]]}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    marks = F.xxhash64(F.element_at(F.split("path", "/"), -1), "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(marks)).first()))
+
+
 def register(spark: SparkSession, name: str, data_dir: str, path: str) -> None:
     """Record a saved model (append-only)."""
     now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    row = spark.createDataFrame([(name, data_tag(data_dir), path, now)], REGISTRY_SCHEMA)
+    row = spark.createDataFrame([(name, data_tag(data_dir), training_inputs(spark, name, data_dir), path, now)], REGISTRY_SCHEMA)
     row.write.mode("append").parquet(registry_path(spark))
 
 
@@ -44,12 +55,13 @@ def save_model(spark: SparkSession, model: PipelineModel, name: str, data_dir: s
 
 
 def latest_path(spark: SparkSession, name: str, data_dir: str) -> str | None:
-    """Folder of the newest registered model ``name`` for ``data_dir``, if any."""
+    """Folder of the newest model ``name`` that learned from the files now in ``data_dir``, if any."""
     try:
         reg = spark.read.parquet(registry_path(spark))
     except AnalysisException:
         return None
-    row = (reg.filter((F.col("name") == name) & (F.col("data_tag") == data_tag(data_dir)))
+    row = (reg.filter((F.col("name") == name) & (F.col("data_tag") == data_tag(data_dir))
+                      & (F.col("inputs") == training_inputs(spark, name, data_dir)))
            .orderBy(F.col("saved_at").desc(), F.col("path").desc()).first())
     return None if row is None else row["path"]
 

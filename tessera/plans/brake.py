@@ -53,11 +53,14 @@ def brake_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "brake_arrivals").dropDuplicates(["arrival_id"])
 
 
-def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows with a valid driver type (cleaned into ``type``)."""
-    return brake_history(spark, data_dir).withColumn("type", cleaning.driver_type("type")).filter(
-        F.col("type").isNotNull()
-    )
+def labelled_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``event_id, type`` and the given columns of history rows with a valid driver type, cleaned.
+
+    Rows with one event_id are copies, so filtering first and comparing only
+    the needed columns leaves one row of each.
+    """
+    rows = read_table(spark, data_dir, "brake_events").select("event_id", cleaning.driver_type("type").alias("type"), *columns)
+    return rows.filter(F.col("type").isNotNull()).distinct()
 
 
 # ---------------------------------------------------------------- counts, shaping
@@ -224,7 +227,8 @@ def driver_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     road = F.when(F.col("road_type").isNull(), F.lit(None)).when(
         raw.isin(*cleaning.ROAD_TYPES), raw
     ).otherwise(F.lit("invalid"))
-    events = labelled_history(spark, data_dir).withColumn("road", road)
+    events = labelled_history(
+        spark, data_dir, "road_type", "brake_time_sec", "brake_distance_ft", "braking_score", "abs_event").withColumn("road", road)
     agg = events.rollup("type", "road").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.avg("brake_time_sec").alias("avg_brake_time"),
@@ -256,7 +260,7 @@ FROM t
 
 def driver_type_stacked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """ABS events per road type stacked by driver type, with segment start and end."""
-    events = labelled_history(spark, data_dir).withColumn("road_type", cleaning.road_type("road_type")).filter(
+    events = labelled_history(spark, data_dir, "road_type", "abs_event").withColumn("road_type", cleaning.road_type("road_type")).filter(
         F.col("road_type").isNotNull()
     )
     st = stacked_totals(events, "road_type", "type", "abs_event", cleaning.DRIVER_TYPES)
@@ -289,7 +293,7 @@ def brake_summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brake_time_density(spark: SparkSession, data_dir: str, points: int = 512) -> DataFrame:
     """Gaussian kernel density of brake time per driver type on 512 grid points."""
-    events = labelled_history(spark, data_dir).select("type", "brake_time_sec")
+    events = labelled_history(spark, data_dir, "brake_time_sec").select("type", "brake_time_sec")
     return gaussian_kde(events, "brake_time_sec", ["type"], points)
 
 
@@ -327,7 +331,7 @@ FROM h
 
 def brake_stratified_split(spark: SparkSession, data_dir: str, p: float = 0.7, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per driver type exactly ceil(p n_type) events to train, the rest to test."""
-    events = labelled_history(spark, data_dir).select("event_id", "type")
+    events = labelled_history(spark, data_dir)
     return sampling.stratified_split(events, "event_id", "type", p, seed).select("event_id", "type", "part")
 
 
@@ -340,7 +344,7 @@ def brake_sample_fraction(spark: SparkSession, data_dir: str, fraction: float =
 def brake_assign_folds(spark: SparkSession, data_dir: str, k: int = 10, repeats: int = 3,
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """10 stratified folds per driver type, repeated 3 times with independent shuffles."""
-    events = labelled_history(spark, data_dir).select("event_id", "type")
+    events = labelled_history(spark, data_dir)
     return sampling.stratified_folds(events, "event_id", "type", k, repeats, seed).select("event_id", "repeat", "fold")
 
 

@@ -57,7 +57,7 @@ def distinct_legs(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     """Flight legs with redelivered copies collapsed (copies share ``flight_id``)."""
     legs = read_table(spark, data_dir, "flight_delays")
     cols = list(dict.fromkeys(["flight_id", *columns]))
-    return legs.select(*cols).dropDuplicates(["flight_id"])
+    return legs.select(*cols).distinct()
 
 
 def flight_delay_filter(spark: SparkSession, data_dir: str, min_distance: float = 1000.0) -> DataFrame:

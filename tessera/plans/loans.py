@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import read_table
@@ -129,3 +129,34 @@ def sector_names(projects: DataFrame) -> DataFrame:
 def loan_sector_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each project's sector names from the nested sector array."""
     return sector_names(read_table(spark, data_dir, "loan_projects"))
+
+
+SECTOR_COMMITMENTS_SQL = """
+WITH projects AS (SELECT DISTINCT id, regionname, totalamt, sector FROM loan_projects),
+parts AS (SELECT id, regionname, totalamt, unnest(sector) AS s FROM projects),
+sums AS (
+  SELECT regionname, s.Name AS sector_name, COUNT(DISTINCT id) AS project_count,
+         SUM(totalamt * COALESCE(s.Percent, 0) / 100.0) AS amount
+  FROM parts WHERE s IS NOT NULL GROUP BY ALL)
+SELECT regionname, sector_name, project_count, CAST(amount AS DOUBLE) AS amount,
+       CAST(amount / NULLIF(SUM(amount) OVER (PARTITION BY regionname), 0) AS DOUBLE) AS region_share
+FROM sums
+"""
+
+
+def loan_sector_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's amount divided among its sectors by percent, totalled per region and sector.
+
+    A sector listed twice in one project counts once as a project and with
+    both its amounts.
+    """
+    projects = read_table(spark, data_dir, "loan_projects").select("id", "regionname", "totalamt", "sector").distinct()
+    part = F.col("totalamt") * F.coalesce(F.col("s.Percent"), F.lit(0)) / F.lit(100.0)
+    parts = projects.withColumn("s", F.explode("sector")).filter(F.col("s").isNotNull())
+    totals = (
+        parts.groupBy("id", "regionname", F.col("s.Name").alias("sector_name")).agg(F.sum(part).alias("amount"))
+        .groupBy("regionname", "sector_name").agg(F.count(F.lit(1)).alias("project_count"), F.sum("amount").alias("amount"))
+    )
+    # One row per region and sector name is left, so a region's rows are few.
+    region = F.sum("amount").over(Window.partitionBy("regionname"))
+    return totals.withColumn("region_share", F.try_divide("amount", region))

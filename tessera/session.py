@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,8 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_path(spark, 'models', 'x')``."""
-    return "/".join([checkpoint_root(spark), "tessera", *parts])
+    """A path below the shared folder, e.g. ``work_path(spark, 'models', 'x')``.
+
+    Spark gives every application a checkpoint folder of its own inside the
+    configured one.  Outputs stand beside those, so that models, evaluation
+    records and stream positions are found again by later applications.
+    """
+    return "/".join([checkpoint_root(spark).rpartition("/")[0], "tessera", *parts])
 
 
 def run_id() -> str:
@@ -71,7 +77,8 @@ def run_path(spark: SparkSession, *parts: str) -> str:
 
 def data_tag(data_dir: str) -> str:
     """Short stable tag of a data folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if re.match(r"\w+:", data_dir) else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
