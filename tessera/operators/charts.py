@@ -73,9 +73,7 @@ def gaussian_kde(
     is 0; x1 is the smallest value); the grid spans [min - cut bw, max + cut bw].
     Values are first counted per distinct value (checkpointed once, as every
     later step reads the counts), so repeated measurements are expanded
-    once; each distinct value is expanded only to grid points within 8
-    bandwidths (the kernel beyond is below 1e-14 of its peak) and densities
-    are summed per grid point.  Quartiles come from the exact
+    once, to every grid point, and densities are summed per grid point.  Quartiles come from the exact
     counting quantiles, never from a buffer of all values.
     """
     from tessera.operators.ordering import fits_broadcast, keyed_join
@@ -116,13 +114,10 @@ def gaussian_kde(
         .withColumn("step", ((F.col("hi") + cut * F.col("bw")) - F.col("g0")) / (points - 1))
         .select(*by, "n", "bw", "g0", "step")
     )
-    reach = 8.0
     joined = keyed_join(counts, grid, by, "inner", broadcast=few_groups)
-    j_lo = F.greatest(F.ceil((F.col("_x") - reach * F.col("bw") - F.col("g0")) / F.col("step")), F.lit(0))
-    j_hi = F.least(F.floor((F.col("_x") + reach * F.col("bw") - F.col("g0")) / F.col("step")), F.lit(points - 1))
     expanded = joined.select(
         *by, "bw", "g0", "step", "_x", "_c",
-        F.explode(F.sequence(j_lo.cast("int"), j_hi.cast("int"))).alias("j"),
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
     )
     gx = F.col("g0") + F.col("j") * F.col("step")
     z = (gx - F.col("_x")) / F.col("bw")

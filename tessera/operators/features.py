@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -92,6 +93,10 @@ def _merge(na: int, ma: np.ndarray, m2a: np.ndarray, nb: int, mb: np.ndarray, m2
     return n, ma + delta * nb / n, m2a + m2b + np.outer(delta, delta) * na * nb / n
 
 
+#: Partitions whose moments one executor task merges before the driver sees them.
+PARTS_PER_GROUP = 256
+
+
 class Projection:
     """Principal components fitted on centred columns, with a sign convention.
 
@@ -110,11 +115,12 @@ class Projection:
         """Mean and sample covariance from per-partition moments, eigenvectors on the driver.
 
         Each task reduces its rows to (n, mean, centred cross-products) with
-        NumPy; the driver merges the per-partition moments (Chan's pairwise
+        NumPy; executors, then the driver, merge the moments (Chan's pairwise
         update, numerically stable) and diagonalises the p x p matrix.
         """
         cols = list(columns)
         p = len(cols)
+        schema = "part long, n long, mean array<double>, m2 array<double>"
 
         def moments(batches):
             n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
@@ -125,14 +131,23 @@ class Projection:
                 nb, mb = len(x), x.mean(axis=0)
                 cb = x - mb
                 n, mean, m2 = _merge(n, mean, m2, nb, mb, cb.T @ cb)
-            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+            group = TaskContext.get().partitionId() // PARTS_PER_GROUP
+            yield pd.DataFrame({"part": [group], "n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+        def merged(parts):
+            n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
+            for size, m, s in zip(parts["n"], parts["mean"], parts["m2"]):
+                if size:
+                    n, mean, m2 = _merge(n, mean, m2, size, np.array(m), np.array(s).reshape(p, p))
+            return n, mean, m2
+
+        def merge_group(parts):
+            n, mean, m2 = merged(parts)
+            return pd.DataFrame({"part": parts["part"][:1], "n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
 
         parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
-            moments, "n long, mean array<double>, m2 array<double>").collect()
-        n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
-        for r in parts:
-            if r["n"]:
-                n, mean, m2 = _merge(n, mean, m2, r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(p, p))
+            moments, schema).groupBy("part").applyInPandas(merge_group, schema).toPandas()
+        n, mean, m2 = merged(parts)
         cov = m2 / (n - 1) if n > 1 else np.zeros((p, p))
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]

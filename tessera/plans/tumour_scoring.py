@@ -329,9 +329,10 @@ def tumour_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative lift of the network's class probabilities in 21 buckets per class."""
     outs = net_outputs(load_knots(spark, data_dir), load_weights(spark, data_dir, NET))
     p_b, p_m = softmax2(outs["B"], outs["M"])
-    rows = scans(spark, data_dir).dropDuplicates(["id"]).select(
-        "id", cleaning.diagnosis("diagnosis").alias("actual"), p_b.alias("p_b"), p_m.alias("p_m")
-    ).filter(F.col("actual").isNotNull() & F.col("p_m").isNotNull())
+    # A missing measure makes the score null.  Dropping those rows first keeps the network out of the filter.
+    known = scans(spark, data_dir).filter(cleaning.diagnosis("diagnosis").isNotNull()).dropna(subset=list(MEASURES))
+    rows = known.dropDuplicates(["id"]).select(
+        "id", cleaning.diagnosis("diagnosis").alias("actual"), p_b.alias("p_b"), p_m.alias("p_m"))
     return evaluation.lift_table(rows, {"B": "p_b", "M": "p_m"}, "actual", "id")
 
 
