@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import keyed_join, running_totals
+from tessera.operators.ordering import fits_broadcast, keyed_join, running_totals
 from tessera.session import checkpoint_root, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_cop
     ).select("source", F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "_rows",
              F.coalesce(F.try_divide("target", "_liked"), F.lit(0.0)).alias("_rate")).checkpoint()
 
-    ranked = _rank(keyed_join(slim, sources, ["source"]), max_copies)
+    ranked = _rank(keyed_join(slim, sources, ["source"], broadcast=fits_broadcast(sources)), max_copies)
     sure = ranked.groupBy("source").agg(F.sum(F.col("mix_size") * F.col("_whole")).alias("_sure"))
     # Buckets are slices of the ranking: for documents of equal preference the key is u itself.
     running = running_totals(
@@ -98,7 +98,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_cop
     )
     cuts = keyed_join(sources, last, ["source"], "left").checkpoint()
     extra = (F.col("_part") > 0) & F.coalesce(F.struct("_key", "_tie") <= F.col("_last"), F.lit(False))
-    return _rank(keyed_join(sized, cuts, ["source"]), max_copies).select(
+    # One row per source: sent to the documents if it is small, so that texts stay where they are.
+    return _rank(keyed_join(sized, cuts, ["source"], broadcast=fits_broadcast(cuts)), max_copies).select(
         *[F.col(f"`{c}`") for c in docs.columns], "mix_size", "mix_source_size", "mix_target",
         (F.col("_whole") + extra.cast("int")).cast("int").alias("mix_copies"))
 
