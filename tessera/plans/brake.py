@@ -15,8 +15,9 @@ from tessera.functions import cleaning
 from tessera.functions.hashing import unit_hash_sql
 from tessera.operators import sampling
 from tessera.operators.charts import gaussian_kde, stacked_totals
+from tessera.operators.ordering import running_totals
 from tessera.operators.profiling import quartile_summary
-from tessera.session import data_tag, read_table, run_path
+from tessera.session import checkpoint_root, data_tag, read_table, run_path
 
 # The ten measurement columns of a brake event, in table order.
 MEASURES = (
@@ -395,6 +396,82 @@ def brake_arrival_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("arrival_id", "valid", "violations")
 
 
+# ---------------------------------------------------------------- drift
+
+ARRIVAL_DRIFT_SQL = f"""
+WITH ev AS (
+  SELECT DISTINCT 1 AS h, event_id AS id, road_type, {", ".join(MEASURES)} FROM brake_events
+  UNION ALL SELECT DISTINCT 0, arrival_id, road_type, {", ".join(MEASURES)} FROM brake_arrivals),
+vals AS (
+  SELECT h, name, x FROM ev,
+  LATERAL (VALUES {", ".join(f"('{c}', CAST({c} AS DOUBLE))" for c in MEASURES)}) t(name, x)
+  WHERE x IS NOT NULL AND NOT isnan(x)),
+counts AS (SELECT name, x, SUM(h) AS nh, SUM(1 - h) AS na FROM vals GROUP BY name, x),
+cum AS (
+  SELECT *, SUM(nh) OVER upto AS ch, SUM(na) OVER upto AS ca, SUM(nh) OVER every AS th, SUM(na) OVER every AS ta
+  FROM counts WINDOW upto AS (PARTITION BY name ORDER BY x), every AS (PARTITION BY name)),
+roads AS (
+  SELECT SUM(h) AS nh, SUM(1 - h) AS na FROM ev WHERE road_type IS NOT NULL GROUP BY replace(lower(trim(road_type)), '_', ' ')),
+shares AS (SELECT *, SUM(nh) OVER () AS th, SUM(na) OVER () AS ta FROM roads)
+SELECT name AS column_name, CAST(SUM(nh) AS BIGINT) AS n_history, CAST(SUM(na) AS BIGINT) AS n_arrivals,
+       SUM(x * nh) / SUM(nh) AS mean_history, SUM(x * na) / SUM(na) AS mean_arrivals, MAX(abs(ch / th - ca / ta)) AS drift
+FROM cum GROUP BY name
+UNION ALL
+SELECT 'road_type', CAST(SUM(nh) AS BIGINT), CAST(SUM(na) AS BIGINT), NULL, NULL, SUM(abs(nh / th - na / ta)) / 2 FROM shares
+"""
+
+
+def column_drift(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How far each measurement and the road type of ``arrivals`` have moved from ``history``.
+
+    For measurements ``drift`` is the largest gap between the two cumulative
+    distributions, for the road type half the sum of the gaps between shares.
+    It is null where either table has no value.  Rows are first counted by
+    distinct value, so frequent values cost no more than rare ones.
+    """
+    spark = history.sparkSession
+    checkpoint_root(spark)
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+
+    def entry(name: str, number, text):
+        return F.struct(F.lit(name).alias("column_name"), number.alias("value"), text.alias("text"))
+
+    numbers = [entry(c, F.nanvl(F.col(c).cast("double"), no_number), no_text) for c in MEASURES]
+    entries = F.inline(F.array(*numbers, entry("road_type", no_number, cleaning.road_type_text("road_type"))))
+    both = history.select(F.lit(1).alias("old"), entries).unionAll(arrivals.select(F.lit(0).alias("old"), entries))
+    counts = (
+        both.filter(F.col("value").isNotNull() | F.col("text").isNotNull()).groupBy("column_name", "value", "text")
+        .agg(F.sum("old").alias("old"), F.sum(1 - F.col("old")).alias("new")).checkpoint()
+    )
+
+    def mean(n: str):
+        return F.try_divide(F.sum(F.when(F.col(n) > 0, F.col("value") * F.col(n))), F.sum(n))
+
+    totals = counts.groupBy("column_name").agg(
+        F.sum("old").alias("n_history"), F.sum("new").alias("n_arrivals"), mean("old").alias("mean_history"), mean("new").alias("mean_arrivals"))
+
+    def gap(old: str, new: str):
+        return F.abs(F.try_divide(old, "n_history") - F.try_divide(new, "n_arrivals"))
+
+    # One row per column: small by construction.
+    below = running_totals(counts.filter("value IS NOT NULL"), [("value", True)], ["column_name"], row_number=None,
+                           sums={"old_below": F.col("old"), "new_below": F.col("new")})
+    moved = below.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(F.max(gap("old_below", "new_below")).alias("drift"))
+    mixed = counts.filter("text IS NOT NULL").join(F.broadcast(totals), "column_name").groupBy("column_name").agg(
+        (F.sum(gap("old", "new")) / 2).alias("drift"))
+    names = spark.createDataFrame([(c,) for c in (*MEASURES, "road_type")], "column_name string")
+    return names.join(totals, "column_name", "left").join(moved.unionAll(mixed), "column_name", "left").select(
+        "column_name", F.coalesce("n_history", F.lit(0)).alias("n_history"), F.coalesce("n_arrivals", F.lit(0)).alias("n_arrivals"),
+        "mean_history", "mean_arrivals", "drift")
+
+
+def brake_arrival_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far new arrivals have drifted, column by column, from the history that the driver-type model learned from."""
+    columns = ["road_type", *MEASURES]
+    return column_drift(read_table(spark, data_dir, "brake_events").select("event_id", *columns).distinct(),
+                        read_table(spark, data_dir, "brake_arrivals").select("arrival_id", *columns).distinct())
+
+
 # ---------------------------------------------------------------- regression
 
 def brake_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.charts import local_linear_trend
@@ -52,6 +52,18 @@ SELECT grid.grid_index, grid.g AS x,
 FROM grid LEFT JOIN m USING (grid_index)
 """
 
+DELAY_CARRYOVER_SQL = """
+WITH legs AS (SELECT DISTINCT * FROM flight_delays WHERE tailnum IS NOT NULL),
+pairs AS (
+  SELECT carrier, dep_delay, lag(arr_delay) OVER (
+    PARTITION BY tailnum, CAST(sched_dep AS DATE) ORDER BY sched_dep, flight_id) AS before
+  FROM legs)
+SELECT carrier, COUNT(*) FILTER (before > 0) AS legs_after_late, COUNT(*) FILTER (before <= 0) AS legs_after_on_time,
+       AVG(dep_delay) FILTER (before > 0) AS delay_after_late, AVG(dep_delay) FILTER (before <= 0) AS delay_after_on_time
+FROM pairs WHERE before IS NOT NULL AND dep_delay IS NOT NULL
+GROUP BY carrier
+"""
+
 
 def distinct_legs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Flight legs with redelivered copies collapsed (copies share ``flight_id``)."""
@@ -137,3 +149,26 @@ def flight_delay_approx_quartiles(spark: SparkSession, data_dir: str, accuracy:
             F.col("_q")[2].cast("double").alias("q3"),
         )
     )
+
+
+def flight_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, departure delays after the plane's previous leg of the day was late, and after it was on time.
+
+    The previous leg counts whichever carrier flew it.  Legs are ordered
+    within one plane's day, so a plane with very many legs is spread over as
+    many tasks as it has days.
+    """
+    legs = distinct_legs(spark, data_dir, "tailnum", "carrier", "sched_dep", "dep_delay", "arr_delay")
+    day = Window.partitionBy("tailnum", F.to_date("sched_dep")).orderBy("sched_dep", "flight_id")
+    pairs = (
+        legs.filter(F.col("tailnum").isNotNull())
+        .withColumn("before", F.lag("arr_delay").over(day))
+        .filter(F.col("before").isNotNull() & F.col("dep_delay").isNotNull())
+    )
+    late = F.col("before") > 0
+    return pairs.groupBy("carrier").agg(
+        F.count_if(late).alias("legs_after_late"),
+        F.count_if(~late).alias("legs_after_on_time"),
+        F.avg(F.when(late, F.col("dep_delay"))).alias("delay_after_late"),
+        F.avg(F.when(~late, F.col("dep_delay"))).alias("delay_after_on_time"),
+    )

@@ -34,6 +34,9 @@ SEED = 42
 GBT_MODEL = "tumour_automated_gbt"
 FOREST_MODEL = "tumour_automated_forest"
 SIMPLE_FOREST_MODEL = "tumour_forest"
+SELECTED_MODEL = "tumour_selected"
+#: Models to choose from, with their estimators in ``fit_automated``.
+CANDIDATES = {"boosted_trees": "gbt", "logistic_regression": "logistic", "random_forest": "forest"}
 
 
 def _label_indexer(train: DataFrame) -> StringIndexer:
@@ -113,6 +116,8 @@ def fit_automated(train: DataFrame, estimator: str, seed: int = SEED) -> Pipelin
     if estimator == "gbt":
         est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=5, stepSize=0.1,
                             lossType="logistic", subsamplingRate=1.0, maxBins=32, seed=seed)
+    elif estimator == "logistic":
+        est = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
     else:
         est = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, maxBins=32,
                                      impurity="gini", featureSubsetStrategy="auto", seed=seed)
@@ -148,6 +153,25 @@ def tumour_automated_forest(spark: SparkSession, data_dir: str, seed: int = SEED
     return automated_model(spark, data_dir, "forest", FOREST_MODEL, seed)
 
 
+def tumour_model_selection(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Train three kinds of model on one split, choose by validation ROC area, grade all on test rows; saves the winner."""
+    parts = tumour.three_way_parts(tumour.labelled_scans(spark, data_dir).drop("label"), seed).persist()
+    sizes = {r["part"]: r["n_rows"] for r in sampling.part_sizes(parts).collect()}
+    models, areas, rows = {}, {}, []
+    for name, estimator in CANDIDATES.items():
+        model = models[name] = fit_automated(parts.filter(F.col("part") == "train"), estimator, seed)
+        scored = model.transform(parts).withColumn("p_m", p_of(model))
+        validate, test = (holdout_metrics(scored.filter(F.col("part") == p)) for p in ("validate", "test"))
+        areas[name] = validate["area_under_roc"]
+        rows.append((name, *(sizes.get(p, 0) for p in ("train", "validate", "test")), areas[name], test["area_under_roc"], test["accuracy"]))
+    best = min(areas, key=lambda name: (-(areas[name] or 0.0), name))
+    modelstore.save_model(spark, models[best], SELECTED_MODEL, data_dir)
+    parts.unpersist()
+    schema = "model string, n_train long, n_validate long, n_test long, validate_roc double, test_roc double, test_accuracy double"
+    return spark.createDataFrame(rows, schema).withColumns(
+        {"performance": evaluation.grade(F.col("test_roc")), "selected": F.col("model") == best})
+
+
 def saved_gbt(spark: SparkSession, data_dir: str) -> PipelineModel:
     return modelstore.load_or_train(spark, GBT_MODEL, data_dir, lambda: tumour_automated_gbt(spark, data_dir))
 

@@ -177,3 +177,14 @@ def test_split_sample_folds_against_sql(spark, sf_dir, duck):
     assert_same(brake.brake_stratified_split(spark, sf_dir), duck.execute(brake.STRATIFIED_SPLIT_SQL).df())
     assert_same(brake.brake_sample_fraction(spark, sf_dir), duck.execute(brake.SAMPLE_FRACTION_SQL).df())
     assert_same(brake.brake_assign_folds(spark, sf_dir), duck.execute(brake.FOLDS_SQL).df())
+
+
+def test_arrival_drift(spark, sf_dir, duck):
+    assert_same(brake.brake_arrival_drift(spark, sf_dir), duck.execute(brake.ARRIVAL_DRIFT_SQL).df())
+
+
+def test_drift_of_equal_and_empty_tables(spark, sf_dir):
+    history = brake.brake_history(spark, sf_dir)
+    assert {r.drift for r in brake.column_drift(history, history).collect()} == {0.0}
+    empty = brake.column_drift(history, history.limit(0)).collect()
+    assert len(empty) == 11 and all(r.drift is None and r.n_arrivals == 0 and r.n_history > 0 for r in empty)

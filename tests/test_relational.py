@@ -77,3 +77,7 @@ def test_approx_quartiles(spark, sf_dir, duck):
             exact = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1
+
+
+def test_delay_carryover(spark, sf_dir, duck):
+    assert_same(flights.flight_delay_carryover(spark, sf_dir), duck.execute(flights.DELAY_CARRYOVER_SQL).df())

@@ -113,3 +113,16 @@ def test_tree_importance(spark, sf_dir):
     for _, g in got.groupby("model_name"):
         assert len(g) == 30 and np.isclose(g.importance.sum(), 1.0) and (g.importance >= 0).all()
     assert set(got.estimator) == {"GBT", "RandomForest"}
+
+
+def test_model_selection(spark, sf_dir):
+    got = tt.tumour_model_selection(spark, sf_dir).toPandas()
+    assert sorted(got.model) == ["boosted_trees", "logistic_regression", "random_forest"]
+    sizes = got[["n_train", "n_validate", "n_test"]].drop_duplicates()
+    assert len(sizes) == 1 and sizes.iloc[0].sum() == tt.tumour.labelled_scans(spark, sf_dir).count()
+    assert (got.test_roc > 0.5).all() and got.selected.sum() == 1
+    assert got[got.selected].validate_roc.iloc[0] == got.validate_roc.max()
+    saved = modelstore.load_model(spark, tt.SELECTED_MODEL, sf_dir)
+    parts = tt.tumour.three_way_parts(tt.tumour.labelled_scans(spark, sf_dir).drop("label"), tt.SEED)
+    test = saved.transform(parts.filter(F.col("part") == "test")).withColumn("p_m", tt.p_of(saved))
+    assert np.isclose(tt.holdout_metrics(test)["area_under_roc"], got[got.selected].test_roc.iloc[0])
