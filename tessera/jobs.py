@@ -21,6 +21,7 @@ from tessera.streaming import jobs as streaming_jobs
 JOBS = {
     "brake_arithmetic_columns": brake.brake_arithmetic_columns,
     "brake_arrival_batch_scoring": driver_types.brake_arrival_batch_scoring,
+    "brake_arrival_drift": brake.brake_arrival_drift,
     "brake_arrival_stream_scoring": streaming_jobs.brake_arrival_stream_scoring,
     "brake_arrival_validation": brake.brake_arrival_validation,
     "brake_assign_folds": brake.brake_assign_folds,
@@ -35,12 +36,15 @@ JOBS = {
     "brake_stratified_split": brake.brake_stratified_split,
     "brake_summary_quartiles": brake.brake_summary_quartiles,
     "brake_time_density": brake.brake_time_density,
+    "driver_type_bootstrap_tuning": driver_types.driver_type_bootstrap_tuning,
+    "driver_type_cv_scores": driver_types.driver_type_cv_scores,
     "driver_type_forest_cv": driver_types.driver_type_forest_cv,
     "driver_type_probabilities": driver_types.driver_type_probabilities,
     "driver_type_profile": brake.driver_type_profile,
     "driver_type_stacked_totals": brake.driver_type_stacked_totals,
     "flight_delay_approx_quartiles": flights.flight_delay_approx_quartiles,
     "flight_delay_by_plane": flights.flight_delay_by_plane,
+    "flight_delay_carryover": flights.flight_delay_carryover,
     "flight_delay_filter": flights.flight_delay_filter,
     "flight_delay_trend": flights.flight_delay_trend,
     "flight_legs_in_order": flights.flight_legs_in_order,
@@ -62,6 +66,7 @@ JOBS = {
     "request_batch_scoring": requests.request_batch_scoring,
     "request_stream_scoring": streaming_jobs.request_stream_scoring,
     "scoring_request_decode": requests.scoring_request_decode,
+    "service_bay_driver_report": driver_types.service_bay_driver_report,
     "sightings_yearly_totals": sightings.sightings_yearly_totals,
     "tumour_accuracy_error": tumour_scoring.tumour_accuracy_error,
     "tumour_area_histogram": tumour.tumour_area_histogram,
@@ -86,6 +91,7 @@ JOBS = {
     "tumour_mean_columns": tumour.tumour_mean_columns,
     "tumour_mlp_training": tumour_training.tumour_mlp_training,
     "tumour_model_evaluation": tumour_training.tumour_model_evaluation,
+    "tumour_model_selection": tumour_training.tumour_model_selection,
     "tumour_name_normalize": tumour.tumour_name_normalize,
     "tumour_net_scoring": tumour_scoring.tumour_net_scoring,
     "tumour_pca_boost_tuning": tumour_boosting.tumour_pca_boost_tuning,

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -46,10 +46,13 @@ def register(spark: SparkSession, name: str, data_dir: str, path: str) -> None:
     row.write.mode("append").parquet(registry_path(spark))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, name: str, data_dir: str) -> str:
-    """Save a fitted pipeline in a new folder, register it and return the folder."""
+def save_model(spark: SparkSession, model: PipelineModel, name: str, data_dir: str,
+               tables: dict[str, DataFrame] | None = None) -> str:
+    """Save a fitted pipeline in a new folder, with tables about it, register it and return the folder."""
     path = new_model_path(spark, name, data_dir)
     model.write().save(path)
+    for table, rows in (tables or {}).items():
+        rows.write.parquet(f"{path}/{table}")
     register(spark, name, data_dir, path)
     return path
 
@@ -80,3 +83,15 @@ def load_or_train(spark: SparkSession, name: str, data_dir: str, train: Callable
     if model is None:
         raise RuntimeError(f"training did not save a model named {name}")
     return model
+
+
+def load_or_train_table(spark: SparkSession, name: str, data_dir: str, table: str, train: Callable[[], object]) -> DataFrame:
+    """A table saved with the newest model, or run ``train`` first when there is none."""
+    path = latest_path(spark, name, data_dir)
+    if path is not None:
+        try:
+            return spark.read.parquet(f"{path}/{table}")
+        except AnalysisException:  # a model saved without the table
+            pass
+    train()
+    return spark.read.parquet(f"{latest_path(spark, name, data_dir)}/{table}")
