@@ -218,13 +218,7 @@ def log_loss_terms(z: Column, y: Column) -> Column:
     return y * softplus(-z) + (1 - y) * softplus(z)
 
 
-def mean_log_loss(df: DataFrame, p: str, label: str, eps: float = 1e-15) -> float:
-    pc = F.least(F.greatest(F.col(p), F.lit(eps)), F.lit(1 - eps))
-    loss = -(F.col(label) * F.log(pc) + (1 - F.col(label)) * F.log(1 - pc))
-    return df.agg(F.avg(loss)).first()[0]
-
-
 __all__ = [
     "accuracy_error", "confusion_long", "kappa_from_confusion", "threshold_metrics", "roc_curve", "pr_curve",
-    "grade", "lift_table", "lift_cutoffs", "log_loss_terms", "mean_log_loss", "area_under",
+    "grade", "lift_table", "lift_cutoffs", "log_loss_terms", "area_under",
 ]

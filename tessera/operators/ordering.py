@@ -93,17 +93,6 @@ def _bucket_count(n: int, rows_per_bucket: int) -> int:
     return int(min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket)))))
 
 
-def add_order_buckets(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    by: Sequence[str] = (),
-    rows_per_bucket: int | None = None,
-    bucket_col: str = "_bucket",
-) -> DataFrame:
-    """Add ``bucket_col``: contiguous slices of each group's sort order (see ``order_buckets``)."""
-    return order_buckets(df, order, by, rows_per_bucket, bucket_col)[0]
-
-
 def order_buckets(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],

@@ -41,14 +41,3 @@ def read_table_partitioned(
     if limit is not None:
         df = df.orderBy(column).limit(int(limit))
     return df
-
-
-def id_bounds(spark: SparkSession, url: str, table: str, column: str,
-              properties: dict[str, str] | None = None) -> tuple[int, int]:
-    """Min and max of the partition column, read with one pushed-down aggregate query."""
-    reader = spark.read.format("jdbc").option("url", url).option(
-        "query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    row = reader.load().first()
-    return int(row[0] or 0), int(row[1] or 0)
