@@ -48,11 +48,12 @@ class TextEncoder:
         texts = [t or "" for t in texts]
         split = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
         known = self._spaced
-        new = list({p for pieces in split if pieces for p in pieces[1:] if p not in known})
+        needed = {p for pieces in split if pieces for p in pieces[1:]}
+        new = [p for p in needed if p not in known]
         full = len(known) + len(new) > PIECES_KEPT
         if full and 8 * len(new) > sum(len(pieces) for pieces in split if pieces):
             known.clear()  # mostly new pieces: these texts are of another kind
-            full = False
+            new, full = list(needed), False
         known.update(zip(new, self._encode([" " + p for p in new])))
         first = iter(self._encode([t if pieces is None else pieces[0] for t, pieces in zip(texts, split)]))
         ids = [
