@@ -15,6 +15,8 @@ import numpy as np
 
 #: Distinct pieces a worker remembers (about 200 bytes each).
 PIECES_KEPT = 1_000_000
+#: Strings handed to the tokenizer at once; its results take far more memory than their ids.
+STRINGS_PER_CALL = 2_048
 
 #: A space inside a run of white space: here the tokenizer's pieces don't start at every space.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
@@ -40,8 +42,11 @@ class TextEncoder:
         self.id_limit = self._tokenizer.get_vocab_size(with_added_tokens=True)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        ids = []
+        for i in range(0, len(texts), STRINGS_PER_CALL):
+            found = self._tokenizer.encode_batch_fast(texts[i:i + STRINGS_PER_CALL], add_special_tokens=False)
+            ids += [np.array(x.ids, "<u4").tobytes() for x in found]
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each whole text; a null text counts as empty."""

@@ -115,10 +115,10 @@ class Scorer:
         self._far = np.concatenate([none, three[2][first], four[2][first] + four[3][second]], 1)
 
     def odds(self, windows: np.ndarray) -> np.ndarray:
-        pairs = (windows[:, :-1].astype(np.intp) << 8) | windows[:, 1:]
         pooled = np.empty((len(windows), self._near.shape[1]), np.float32)
         for i in range(0, len(windows), WINDOWS_PER_STEP):
-            part = pairs[i:i + WINDOWS_PER_STEP]
+            part = windows[i:i + WINDOWS_PER_STEP].astype(np.intp)
+            part = (part[:, :-1] << 8) | part[:, 1:]
             response = self._near.take(part[:, :-2], 0)
             response += self._far.take(part[:, 2:], 0)
             response.max(1, out=pooled[i:i + WINDOWS_PER_STEP])

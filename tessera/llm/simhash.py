@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, key: str = "doc_id", t
 
     def run(batches):
         for batch in batches:
-            fps = [fingerprint(t, shingle) for t in batch.column(2).to_pylist()]
+            fps = [fingerprint(t.as_py(), shingle) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(fps, pa.int64())], names=["key", "same", "fp"])
 
     kind = docs.schema[key].dataType.simpleString()

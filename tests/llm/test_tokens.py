@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm import packing, shards, token_files
+from tessera.llm import encoding, packing, shards, token_files
 from tessera.llm.encoding import default_tokenizer, encoder
 
 LONG = "many words in a row, " * 5000
@@ -35,6 +35,16 @@ def test_pieces_give_the_ids_of_the_whole_text(text):
     assert got == plain_ids(text, 0)[:-1]
 
 
+def test_ids_stay_right_when_the_cache_overflows(monkeypatch):
+    monkeypatch.setattr(encoding, "PIECES_KEPT", 20)
+    monkeypatch.setattr(encoding, "STRINGS_PER_CALL", 7)
+    small = encoding.TextEncoder(default_tokenizer())
+    for first in range(0, 60, 6):
+        texts = [" ".join(["the", *(f"w{n}" for n in range(first, first + 12)), "the"]), "the the the " * 40 * (first % 4 == 0), None]
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in small.encode(texts)]
+        assert got == [plain_ids(t, 0)[:-1] for t in texts]
+
+
 def docs(spark, texts=TEXTS):
     rows = [(None if i == 3 else i * 7 % 11, t, "clash") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, start string")
