@@ -101,7 +101,7 @@ def stratified_folds(df: DataFrame, key: str, stratum: str, k: int = 10, repeats
 
 
 def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int = 1,
-                      rows_per_bucket: int = 200_000, top_buckets: int = 1024) -> DataFrame:
+                      rows_per_bucket: int = 50_000, top_buckets: int = 1024) -> DataFrame:
     """(key, replicate, weight, out_of_bag): n draws with replacement per replicate.
 
     An exact multinomial in three levels, each bounded:
@@ -112,8 +112,9 @@ def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int =
     2. each (replicate, bucket) shares its draws among the bucket's
        sub-buckets in a small pandas task that sees only sub-bucket counts
        (skipped when buckets are small enough to have one sub-bucket);
-    3. each (replicate, sub-bucket), about ``rows_per_bucket`` keys, shares
-       its draws among its keys in one pandas task.
+    3. each sub-bucket, about ``rows_per_bucket`` keys, meets its draws of all
+       replicates in one pandas task, which shares them among the keys; so a
+       key is shuffled once, however many replicates there are.
 
     Weights sum to n exactly, every key is equally likely on every draw,
     and the result depends only on the seed and the keys.
@@ -151,22 +152,21 @@ def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int =
     else:
         mid = leaf_counts.join(F.broadcast(top_df), "_b").groupBy("replicate", "_b").applyInPandas(
             share_sub, "replicate int, _b int, _sb int, _draws long")
-    rows = keyed.select(key, "_b", "_sb", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    small_mid = replicates * b1 * b2 <= 1_000_000
-    rows = rows.join(F.broadcast(mid) if small_mid else mid, ["replicate", "_b", "_sb"])
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, replicate int, weight int, out_of_bag boolean"
 
-    def share(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key, kind="mergesort")
-        m = len(pdf)
-        r, b, sb = int(pdf["replicate"].iloc[0]), int(pdf["_b"].iloc[0]), int(pdf["_sb"].iloc[0])
-        rng = np.random.default_rng([seed_int, r, b, sb, 1])
-        w = rng.multinomial(int(pdf["_draws"].iloc[0]), np.full(m, 1.0 / m))
-        return pd.DataFrame({key: pdf[key].to_numpy(), "replicate": r, "weight": w.astype("int32"),
-                             "out_of_bag": w == 0})
-
-    return rows.groupBy("replicate", "_b", "_sb").applyInPandas(share, schema)
+    def share(keys: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
+        names = keys[key].sort_values(kind="mergesort").to_numpy()
+        draws = draws.sort_values("replicate")
+        each = np.full(len(names), 1.0 / max(1, len(names)))
+        weights = np.concatenate([
+            np.random.default_rng([seed_int, r, b, sb, 1]).multinomial(n_draws, each).astype("int32")
+            for r, b, sb, n_draws in draws[["replicate", "_b", "_sb", "_draws"]].itertuples(index=False)])
+        return pd.DataFrame({key: np.tile(names, len(draws)), "replicate": np.repeat(draws["replicate"].to_numpy(), len(names)),
+                             "weight": weights, "out_of_bag": weights == 0})
+
+    leaf_key = ["_b", "_sb"]
+    return keyed.groupBy(*leaf_key).cogroup(mid.groupBy(*leaf_key)).applyInPandas(share, schema)
 
 
 def part_sizes(df: DataFrame, part: str = "part") -> DataFrame:
