@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import unit_hash
 from tessera.operators import ordering
 from tessera.operators.ordering import flag_first_k, running_totals
+from tessera.session import checkpoint_root
 
 
 def keyed_uniform(seed: int | str | Column, key: str | Column) -> Column:
@@ -26,6 +27,12 @@ def keyed_uniform(seed: int | str | Column, key: str | Column) -> Column:
     return unit_hash(seed, key)
 
 
+def _written_once(df: DataFrame) -> DataFrame:
+    """``df`` kept in the shared folder, for steps that read their input several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def decimal_ceil(p: float, n: int) -> int:
     """ceil(p * n) without binary floating-point error."""
     return int((Decimal(str(p)) * n).to_integral_value(rounding=ROUND_CEILING))
@@ -52,6 +59,7 @@ def weighted_parts(df: DataFrame, key: str, weights: dict[str, float], seed: int
 def exact_split(df: DataFrame, key: str, test_fraction: float, seed: int,
                 parts: tuple[str, str] = ("train", "test"), out: str = "part") -> DataFrame:
     """Exactly ceil(n * test_fraction) keys go to the second part, the rest to the first."""
+    df = _written_once(df)
     n = df.count()
     k = decimal_ceil(test_fraction, n)
     flagged = flag_first_k(df.withColumn("_u", keyed_uniform(seed, key)), "_u", key, k, out="_sel")
@@ -60,6 +68,7 @@ def exact_split(df: DataFrame, key: str, test_fraction: float, seed: int,
 
 def exact_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """Exactly round(n * fraction) keys (halves up), without replacement."""
+    df = _written_once(df)
     n = df.count()
     k = decimal_round_half_up(fraction, n)
     flagged = flag_first_k(df.withColumn("_u", keyed_uniform(seed, key)), "_u", key, k, out="_sel")
@@ -69,6 +78,7 @@ def exact_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFra
 def stratified_split(df: DataFrame, key: str, stratum: str, train_fraction: float, seed: int,
                      parts: tuple[str, str] = ("train", "test"), out: str = "part") -> DataFrame:
     """Per stratum exactly ceil(p * n_stratum) keys to the first part, the rest to the second."""
+    df = _written_once(df)
     p = Decimal(str(train_fraction))
     quota = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("n")).select(
         stratum, F.ceil(F.col("n").cast("decimal(38,0)") * F.lit(p).cast("decimal(38,18)")).alias("k")
@@ -87,6 +97,7 @@ def stratified_folds(df: DataFrame, key: str, stratum: str, k: int = 10, repeats
     dealt round-robin to folds, so fold sizes differ by at most one.  The
     rank uses hash buckets, so no stratum is ranked by a single task.
     """
+    df = _written_once(df)
     n = df.count()
     nb = max(1, min(1 << 16, math.ceil(n / (rows_per_bucket or ordering.ROWS_PER_BUCKET))))
     rep = df.select(key, stratum, F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
@@ -120,6 +131,7 @@ def bootstrap_weights(df: DataFrame, key: str, replicates: int = 25, seed: int =
     and the result depends only on the seed and the keys.
     """
     spark = df.sparkSession
+    df = _written_once(df)
     n = df.count()
     leaves = max(1, math.ceil(n / rows_per_bucket))
     b1 = max(1, min(top_buckets, leaves))
