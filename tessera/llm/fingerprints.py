@@ -68,10 +68,11 @@ def fingerprint(text: Column) -> Column:
                 hashes, F.lit(0).cast("long"),
                 lambda a, h: a + F.call_function("shiftrightunsigned", h, bit).bitwiseAND(F.lit(PAIR))))
 
-        return _let(_hashes(F.split(text, r"[.!?\n]"), salt), packed)
+        return _let(_hashes(sentences, salt), packed)
 
-    sentences = F.size(F.split(text, r"[.!?\n]")).cast("long")
-    return F.concat(F.array(*[strong(i) for i in range(HASHES)], sentences), *[votes(HASHES + i) for i in range(HASHES)])
+    # Blank parts would vote alike in all texts.
+    sentences = F.filter(F.split(text, r"[.!?\n]"), lambda s: s.rlike(r"\S"))
+    return F.concat(F.array(*[strong(i) for i in range(HASHES)], F.size(sentences).cast("long")), *[votes(HASHES + i) for i in range(HASHES)])
 
 
 def _lanes(a: Column, b: Column, of: Callable[[Column, Column], Column]) -> Column:

@@ -30,6 +30,13 @@ def test_likeness_follows_the_shared_part(spark):
     assert all(abs(r["x"] - want) < 0.3 for r, want in zip(got, (1, 0.75, 0.5, 0))) and got[0]["x"] == 1.0
 
 
+def test_unrelated_texts_of_many_lines_are_not_alike(spark):
+    pairs = [tuple("\n".join(f"{side}{k} begins {side}{i}.\n{side}{i} ends {k}!" for i in range(100)) for side in ("left", "right")) for k in range(8)]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    got = [r["x"] for r in table.select(fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("x")).collect()]
+    assert sum(got) / len(got) < 0.15, got
+
+
 def test_neighbours_and_odd_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fp, "ROWS_PER_SLICE", 7)
     texts = {i * 3: f"Text {i}. é漢" * (i % 9) for i in range(50)} | {500: None, 501: "", 502: "long. " * 50_000}
