@@ -201,8 +201,13 @@ def held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents written in a language; what has none (null, no letters) goes."""
+    """The documents written in a language; what has none (null, no letters) goes.
+
+    This also holds where no document has a label to learn from.
+    """
     net = learn_languages(docs.filter(~held_out()))
+    if net is None:
+        return docs.filter(has_letter())
     return identify(docs, net).filter(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "lang_score")
 
 

@@ -37,3 +37,10 @@ def test_odd_rows(spark):
     assert language.in_known_language(table).count() == 3
     none = table.limit(0)
     assert language.learn_languages(none) is None and language.in_known_language(none).count() == 0
+
+
+def test_texts_without_any_label_are_kept(spark):
+    rows = [(1, "the cat and the dog", None), (2, None, None), (3, "123 !?", None), (4, "le chat", None), (None, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.in_known_language(table)
+    assert kept.columns == table.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
