@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root, read_table
 
 UNWANTED = "label=unwanted"
-#: A combination counts if it is in this share of the labelled URLs, and as a rule if so many of those are unwanted.
-MIN_SUPPORT = 0.002
+#: A combination is a rule if so many unwanted URLs have it, however many others are labelled, and they are this share of all that have it.
+MIN_UNWANTED = 5
 MIN_CONFIDENCE = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,17 +65,28 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(F.concat(domains, words, keys)), F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """``tokens, confidence, support`` of the combinations that mark unwanted URLs.
+def mine_rules(labelled: DataFrame, min_unwanted: int = MIN_UNWANTED, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """``tokens, confidence, unwanted`` of the combinations that mark unwanted URLs.
 
     ``labelled`` has ``url`` and boolean ``unwanted``; rows where either is
-    null are no evidence.
+    null are no evidence.  A token that is a rule by itself is not combined
+    with others, as its rule fits all their URLs; one that too few unwanted
+    URLs have can't be part of a rule.
     """
-    items = labelled.filter(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    return model.associationRules.filter(F.col("consequent") == F.array(F.lit(UNWANTED))).select(
-        F.col("antecedent").alias("tokens"), "confidence", "support")
+    rows = labelled.filter(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), "url", "unwanted").select("row", "unwanted", F.explode(url_tokens(F.col("url"))).alias("token"))
+    counts = rows.groupBy("token").agg(F.count_if("unwanted").alias("n"), F.avg(F.col("unwanted").cast("int")).alias("confidence")).filter(
+        F.col("n") >= min_unwanted).checkpoint()
+    alone = F.col("confidence") >= min_confidence
+    items = rows.join(counts.filter(~alone).select("token"), "token").groupBy("row").agg(F.concat(
+        F.collect_list("token"), F.when(F.first("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items")).checkpoint()
+    total = max(1, items.count())
+    # Half a URL less, so that rounding doesn't ask for one more.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_unwanted - 0.5) / total), minConfidence=min_confidence).fit(items)
+    combined = model.associationRules.filter(F.col("consequent") == F.array(F.lit(UNWANTED))).select(
+        F.col("antecedent").alias("tokens"), "confidence", F.round(F.col("support") * total).cast("long").alias("unwanted"))
+    return counts.filter(alone).select(F.array("token").alias("tokens"), "confidence", F.col("n").alias("unwanted")).unionByName(
+        combined.filter(F.col("unwanted") >= min_unwanted))
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

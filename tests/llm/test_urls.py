@@ -46,3 +46,12 @@ def test_mined_rules_find_planted_combinations(spark):
     rules = urls.mine_rules(labelled, min_confidence=0.9)
     assert rules.filter(F.array_contains("tokens", "path=casino") & F.array_contains("tokens", "host=bad.example")).count()
     assert [r["url"] for r in urls.matched_urls(new, rules).collect()] == ["https://bad.example/casino/900"]
+
+
+def test_a_planted_host_stays_blocked_among_many_labelled_urls(spark):
+    few = spark.range(10).select(F.format_string("https://planted.example/%d", "id").alias("url"), F.lit(True).alias("unwanted"))
+    many = spark.range(20_000).select(F.format_string("https://h%d.example/page/%d", F.col("id") % 50, "id").alias("url"), F.lit(False).alias("unwanted"))
+    pages = spark.createDataFrame([("https://planted.example/new",), ("https://h1.example/page/new",)], "url string")
+    for labelled in (few.union(many.limit(100)), few.union(many)):
+        got = {r["host"]: r["verdict"] for r in urls.judge_urls(pages, labelled).collect()}
+        assert got == {"planted.example": "block", "h1.example": "allow"}
