@@ -7,7 +7,7 @@ subtracting its vector, without reading the rest.
 
 The first lanes are a strong hash of whole paragraphs, for equality.  The
 others count, for each bit of two hashes, in how many of the paragraph's
-sentences it is set.  Read as votes for or against each bit, they form a
+runs of three words it is set.  Read as votes for or against each bit, they form a
 random projection, so the angle between two fingerprints estimates how much
 of their texts is shared.
 
@@ -27,7 +27,13 @@ from tessera.session import read_table
 LANE = (1 << 32) - 1
 #: One in both halves of a long: the lowest bit of two packed lanes.
 PAIR = (1 << 32) + 1
+#: One in each byte of a long.
+BYTES = 0x0101010101010101
 HASHES = 2
+#: Scripts written without spaces; each of their characters is a word.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A word or a line's end.  Long unbroken strings are several words, so that they compare too.
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]{{1,16}}|[{UNSPACED}\p{{So}}\n]"
 ROWS_PER_SLICE = 5_000
 
 
@@ -48,6 +54,23 @@ def _hashes(parts: Column, salt: int) -> Column:
     return F.transform(parts, lambda p: F.xxhash64(p, F.lit(salt)))
 
 
+def word_runs(text: Column) -> Column:
+    """A hash for each three words that follow each other in a line of the text; a shorter line is one run."""
+    end = F.xxhash64(F.lit("\n"))
+    words = F.transform(F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(WORD), 0), lambda w: F.xxhash64(w))
+
+    def runs(words: Column) -> Column:
+        def run(first: Column, i: Column) -> Column:
+            second, third = F.get(words, i + 1), F.get(words, i + 2)
+            full = (second != end) & (third != end)
+            starts = F.coalesce(F.get(words, i - 1) == end, F.lit(True))
+            return F.when((first != end) & (full | starts), F.xxhash64(first, second, F.when(second != end, third)))
+
+        return F.transform(words, run)
+
+    return F.filter(_let(words, runs), lambda r: r.isNotNull())
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of longs with two 32-bit lanes each.
 
@@ -62,17 +85,20 @@ def fingerprint(text: Column) -> Column:
 
         return _let(_hashes(F.split(text, "\n"), salt), lambda h: total(h, 0).bitwiseOR(F.shiftleft(total(h, 32), 32)))
 
-    def votes(salt: int) -> Column:
-        def packed(hashes: Column) -> Column:
-            return F.transform(F.sequence(F.lit(0), F.lit(31)), lambda bit: F.aggregate(
-                hashes, F.lit(0).cast("long"),
-                lambda a, h: a + F.call_function("shiftrightunsigned", h, bit).bitwiseAND(F.lit(PAIR))))
+    def votes(runs: Column, salt: int) -> Column:
+        # Each byte counts up to 127 runs, eight bits of the hash at once; their totals then go to the 32-bit lanes.
+        def counted(hashes: Column) -> Column:
+            return F.array(*[F.aggregate(
+                hashes, F.lit(0).cast("long"), lambda a, h: a + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(BYTES))) for bit in range(8)])
+
+        def lane(blocks: Column, bit: int) -> Column:
+            return F.aggregate(blocks, F.lit(0).cast("long"), lambda a, b: a + F.shiftrightunsigned(b[bit % 8], bit - bit % 8).bitwiseAND(F.lit(127 * PAIR)))
 
-        return _let(_hashes(sentences, salt), packed)
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(runs) / 127).cast("int")), lambda i: _let(_hashes(F.slice(runs, i * 127 + 1, 127), salt), counted))
+        return _let(blocks, lambda blocks: F.array(*[lane(blocks, bit) for bit in range(32)]))
 
-    # Blank parts would vote alike in all texts.
-    sentences = F.filter(F.split(text, r"[.!?\n]"), lambda s: s.rlike(r"\S"))
-    return F.concat(F.array(*[strong(i) for i in range(HASHES)], F.size(sentences).cast("long")), *[votes(HASHES + i) for i in range(HASHES)])
+    return F.concat(F.array(*[strong(i) for i in range(HASHES)]), _let(word_runs(text), lambda runs: F.concat(
+        F.array(F.size(runs).cast("long")), *[votes(runs, HASHES + i) for i in range(HASHES)])))
 
 
 def _lanes(a: Column, b: Column, of: Callable[[Column, Column], Column]) -> Column:
@@ -91,7 +117,7 @@ def delete(fingerprint: Column, removed: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of sentences in common, 0 to 1 (1 for equal fingerprints)."""
+    """Estimated share of word runs in common, 0 to 1 (1 for equal fingerprints)."""
 
     def ballots(f: Column) -> Column:
         n = F.element_at(f, HASHES + 1)

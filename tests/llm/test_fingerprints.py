@@ -37,6 +37,16 @@ def test_unrelated_texts_of_many_lines_are_not_alike(spark):
     assert sum(got) / len(got) < 0.15, got
 
 
+def test_texts_without_sentence_marks_compare_too(spark):
+    def half_changed(join, word):
+        return join.join(word(i) for i in range(600)), join.join(word(i if i < 300 else i + 1000) for i in range(600))
+
+    pairs = [half_changed(" ", lambda i: f"word{i}"), half_changed("", lambda i: chr(0x4E00 + i)), half_changed("", lambda i: f"{i * i:016x}")]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i long, a string, b string")
+    got = [r["x"] for r in table.select(fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("x")).collect()]
+    assert all(abs(x - 0.5) < 0.3 for x in got), got
+
+
 def test_neighbours_and_odd_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fp, "ROWS_PER_SLICE", 7)
     texts = {i * 3: f"Text {i}. é漢" * (i % 9) for i in range(50)} | {500: None, 501: "", 502: "long. " * 50_000}
