@@ -9,6 +9,7 @@ from tessera.plans import (
     flights,
     heart,
     loans,
+    players,
     requests,
     sightings,
     tumour,
@@ -36,6 +37,7 @@ JOBS = {
     "brake_stratified_split": brake.brake_stratified_split,
     "brake_summary_quartiles": brake.brake_summary_quartiles,
     "brake_time_density": brake.brake_time_density,
+    "brake_vehicle_days_stream": streaming_jobs.brake_vehicle_days_stream,
     "driver_type_bootstrap_tuning": driver_types.driver_type_bootstrap_tuning,
     "driver_type_cv_scores": driver_types.driver_type_cv_scores,
     "driver_type_forest_cv": driver_types.driver_type_forest_cv,
@@ -46,6 +48,7 @@ JOBS = {
     "flight_delay_by_plane": flights.flight_delay_by_plane,
     "flight_delay_carryover": flights.flight_delay_carryover,
     "flight_delay_filter": flights.flight_delay_filter,
+    "flight_delay_spline": flights.flight_delay_spline,
     "flight_delay_trend": flights.flight_delay_trend,
     "flight_legs_in_order": flights.flight_legs_in_order,
     "heart_assemble_features": heart.heart_assemble_features,
@@ -54,6 +57,7 @@ JOBS = {
     "heart_failure_forest_training": heart.heart_failure_forest_training,
     "heart_failure_request_scoring": heart.heart_failure_request_scoring,
     "heart_failure_model_evaluation": heart.heart_failure_model_evaluation,
+    "heart_failure_risk_factors": heart.heart_failure_risk_factors,
     "heart_index_strings": heart.heart_index_strings,
     "heart_times_ten_udf": heart.heart_times_ten_udf,
     "heart_weighted_split": heart.heart_weighted_split,
@@ -63,6 +67,7 @@ JOBS = {
     "loan_region_counts": loans.loan_region_counts,
     "loan_sector_names": loans.loan_sector_names,
     "loan_top_regions": loans.loan_top_regions,
+    "player_career_seasons": players.player_career_seasons,
     "request_batch_scoring": requests.request_batch_scoring,
     "request_stream_scoring": streaming_jobs.request_stream_scoring,
     "scoring_request_decode": requests.scoring_request_decode,
@@ -75,6 +80,7 @@ JOBS = {
     "tumour_automated_forest": tumour_training.tumour_automated_forest,
     "tumour_automated_gbt": tumour_training.tumour_automated_gbt,
     "tumour_batch_scoring": tumour_training.tumour_batch_scoring,
+    "tumour_boost_pipeline_scoring": tumour_boosting.tumour_boost_pipeline_scoring,
     "tumour_confusion_matrix": tumour_scoring.tumour_confusion_matrix,
     "tumour_discover_fields": tumour.tumour_discover_fields,
     "tumour_exact_split": tumour.tumour_exact_split,
@@ -93,11 +99,13 @@ JOBS = {
     "tumour_model_evaluation": tumour_training.tumour_model_evaluation,
     "tumour_model_selection": tumour_training.tumour_model_selection,
     "tumour_name_normalize": tumour.tumour_name_normalize,
+    "tumour_net_importance": tumour_scoring.tumour_net_importance,
     "tumour_net_scoring": tumour_scoring.tumour_net_scoring,
     "tumour_pca_boost_tuning": tumour_boosting.tumour_pca_boost_tuning,
     "tumour_pca_project": tumour.tumour_pca_project,
     "tumour_pr_curve": tumour_scoring.tumour_pr_curve,
     "tumour_propensity_adjust": tumour_scoring.tumour_propensity_adjust,
+    "tumour_propensity_fit": tumour_scoring.tumour_propensity_fit,
     "tumour_refine_flow": exports.tumour_refine_flow,
     "tumour_regularized_boosting": tumour_boosting.tumour_regularized_boosting,
     "tumour_roc_curve": tumour_scoring.tumour_roc_curve,
@@ -108,4 +116,5 @@ JOBS = {
     "tumour_threshold_metrics": tumour_scoring.tumour_threshold_metrics,
     "tumour_tree_importance": tumour_training.tumour_tree_importance,
     "tumour_truncated_scoring": tumour_boosting.tumour_truncated_scoring,
+    "tumour_undiagnosed_worklist": tumour_scoring.tumour_undiagnosed_worklist,
 }

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.charts import local_linear_trend
 from tessera.operators.ordering import running_totals
-from tessera.session import read_table
+from tessera.operators.splines import penalised_spline
+from tessera.session import checkpoint_root, read_table
 
 LEG_FILTER_SQL = """
 SELECT flight_id, tailnum, dep_delay, arr_delay, distance
@@ -115,6 +116,13 @@ def flight_delay_trend(spark: SparkSession, data_dir: str, grid_size: int = 80,
     return local_linear_trend(planes, "dist", "delay", grid_size, span)
 
 
+def flight_delay_spline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalised spline of mean delay against mean distance across planes, as smooth as the data ask, with a 95% band."""
+    checkpoint_root(spark)
+    planes = flight_delay_by_plane(spark, data_dir).select("dist", "delay").checkpoint()
+    return penalised_spline(planes, "dist", "delay")
+
+
 def flight_legs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each plane's legs by departure, sorted by plane then position.
 

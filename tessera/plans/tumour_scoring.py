@@ -11,12 +11,16 @@ whole-stage code generation, with no join against the parameters.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import cleaning
 from tessera.operators import evaluation
 from tessera.operators.features import linear_knots
+from tessera.operators.fitting import fit_least_squares
+from tessera.operators.ordering import running_totals
+from tessera.operators.sensitivity import first_order_shares
 from tessera.session import read_table
 
 # The ten measures and three statistics of a scan; columns are <measure>_<stat>,
@@ -232,6 +236,14 @@ SELECT p.id, p.p AS score, CASE WHEN p.p IS NOT NULL THEN hh.s + (SELECT SUM(wei
 FROM p JOIN hh USING (rid)
 """
 
+UNDIAGNOSED_SQL = "WITH " + _LOGIT_P_DISTINCT + _NET.removeprefix(_SCANS_LONG) + """,
+u AS (SELECT DISTINCT p.id, p.p AS p_logit, CASE WHEN net.p_b IS NOT NULL THEN net.p_m END AS p_net FROM p JOIN net USING (id)
+      WHERE p.diagnosis IS NULL OR upper(trim(p.diagnosis)) NOT IN ('M', 'B'))
+SELECT id, row_number() OVER (ORDER BY (p_logit + p_net) / 2 DESC NULLS LAST, id) AS position, p_logit, p_net,
+       (p_logit >= 0.5) = (p_net >= 0.5) AS agree
+FROM u
+"""
+
 
 # ---------------------------------------------------------------- scoring jobs
 
@@ -364,3 +376,83 @@ def tumour_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     total = sum(raw.values())
     data = [(m, raw[m], raw[m] / total if total > 0 else 0.0) for m in MEASURES]
     return spark.createDataFrame(data, "predictor string, raw_increase double, importance double")
+
+
+def tumour_undiagnosed_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scans without a diagnosis, likeliest malignant first by both saved models, marked where the models agree.
+
+    Scans with a missing measure can't be scored and come last.
+    """
+    outs = net_outputs(load_knots(spark, data_dir), load_weights(spark, data_dir, NET))
+    rows = scans(spark, data_dir).filter(cleaning.diagnosis("diagnosis").isNull()).select("id", *MEASURES).distinct()
+    rows = rows.select("id", logit_probability(spark, data_dir).alias("p_logit"), softmax2(outs["B"], outs["M"])[1].alias("p_net"))
+    # Unscored scans get a number below all probabilities, so that they come last.
+    ranked = running_totals(rows.withColumn("mean", F.coalesce((F.col("p_logit") + F.col("p_net")) / 2, F.lit(-1.0))),
+                            order=[("mean", False), ("id", True)], row_number="position")
+    agree = (F.col("p_logit") >= 0.5) == (F.col("p_net") >= 0.5)
+    return ranked.select("id", F.col("position").cast("long"), "p_logit", "p_net", agree.alias("agree"))
+
+
+def net_function(weights: list[dict]):
+    """The saved network as a NumPy function from normalised measures to the probability of M."""
+    hidden = sorted({w["unit"] for w in weights if w["layer"] == 1})
+    first, second = np.zeros((len(MEASURES) + 1, len(hidden))), np.zeros(len(hidden) + 1)
+    for w in weights:
+        if w["layer"] == 1:
+            first[len(MEASURES) if w["input"] is None else MEASURES.index(w["input"]), hidden.index(w["unit"])] += w["weight"]
+        else:  # the probability depends on the difference of the two outputs
+            at = len(hidden) if w["input"] is None else hidden.index(int(w["input"][1:]))
+            second[at] += w["weight"] if w["target"] == "M" else -w["weight"]
+    return lambda x: 1 / (1 + np.exp(-(np.tanh(x @ first[:-1] + first[-1]) @ second[:-1] + second[-1])))
+
+
+def tumour_net_importance(spark: SparkSession, data_dir: str, points: int = 4096) -> DataFrame:
+    """How much each measure drives the saved network's verdict, as shares of the variance that single measures explain.
+
+    Measures vary independently, each over the values that it has in the scans;
+    ``points`` quantiles over all scans stand for them.  If a measure has no
+    value at all, every result is null.
+    """
+    knots = load_knots(spark, data_dir)
+    rows = scans(spark, data_dir).select("id", *MEASURES).distinct()
+    at = [(i + 0.5) / points for i in range(points)]
+    found = rows.agg(*[F.percentile_approx(normalised(knots, m), at, 10_000) for m in MEASURES]).first()
+    if any(values is None for values in found):
+        shares = [(None, None)] * len(MEASURES)
+    else:
+        own = first_order_shares(spark, np.array(found, float).T, net_function(load_weights(spark, data_dir, NET)))
+        shares = [(float(s), float(s / own.sum()) if own.sum() else 0.0) for s in own]
+    return spark.createDataFrame([(m, *s) for m, s in zip(MEASURES, shares)], "predictor string, sensitivity double, importance double")
+
+
+def _propensity_residuals(w: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Output minus label of the 1-3-1 network, and the derivatives by its weights.
+
+    ``w`` holds the hidden units' slopes and biases, the output's weights and its bias.
+    """
+    score, label = rows.T
+    h = np.tanh(np.outer(score, w[:3]) + w[3:6])
+    inner = (1 - h * h) * w[6:9]
+    return h @ w[6:9] + w[9] - label, np.column_stack([inner * score[:, None], inner, h, np.ones(len(score))])
+
+
+def tumour_propensity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the network that recalibrates the logistic score to the diagnoses, as rows of the saved-weights table.
+
+    The fit starts from the best straight line, drawn with one nearly linear
+    hidden unit, and every step lowers the squared error.
+    """
+    rows = labelled_scores(spark, data_dir).select("score", "label").persist()
+    n, raw, mean, share, slope = rows.agg(
+        F.count(F.lit(1)), F.avg((F.col("score") - F.col("label")) ** 2), F.avg("score"), F.avg("label"),
+        F.covar_pop("score", "label") / F.nullif(F.var_pop("score"), F.lit(0.0))).first()
+    names = [(1, u, i) for i in ("score", None) for u in (1, 2, 3)] + [(2, 1, f"h{u}") for u in (1, 2, 3)] + [(2, 1, None)]
+    out = []
+    if n:
+        flat = 0.01
+        start = np.array([flat, 4.0, 4.0, -flat * mean, -1.0, -3.0, (slope or 0.0) / flat, 0.0, 0.0, share])
+        weights, error = fit_least_squares(rows, _propensity_residuals, start)
+        out = [(PROPENSITY, layer, unit, None, source, float(w), n, raw, error / n) for (layer, unit, source), w in zip(names, weights)]
+    rows.unpersist()
+    return spark.createDataFrame(out, "model_name string, layer int, unit int, target string, input string, weight double, "
+                                      "n_rows long, raw_error double, adjusted_error double")

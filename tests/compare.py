@@ -24,8 +24,8 @@ def _norm(v, digits):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
+    if isinstance(v, date):  # DuckDB hands dates to pandas as midnights
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, np.ndarray):

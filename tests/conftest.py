@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "brake_events brake_arrivals tumour_scans heart_patients loan_projects sighting_reports "
-    "flight_delays scoring_requests model_coefficients field_knots"
+    "flight_delays scoring_requests player_seasons model_coefficients field_knots"
 ).split()
 
 
