@@ -17,11 +17,14 @@ import numpy as np
 PIECES_KEPT = 1_000_000
 #: Strings handed to the tokenizer at once; its results take far more memory than their ids.
 STRINGS_PER_CALL = 2_048
+#: New pieces joined into one of these strings; the tokenizer's fixed cost for a string exceeds that of a word.
+PIECES_PER_STRING = 256
 
 #: A space inside a run of white space: here the tokenizer's pieces don't start at every space.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_SPACE = re.compile(r"\s")
 
-_LOADED: dict[str, TextEncoder] = {}
+_LOADED: dict[tuple[str, bool], TextEncoder] = {}
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -30,16 +33,26 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids with a byte-level BPE file."""
+    """Encodes texts to little-endian unsigned 32-bit ids with a byte-level BPE file.
 
-    def __init__(self, path: str):
+    The string of a control token in a text is ordinary text, unless
+    ``control`` asks for the token's own id, as the tokenizers library gives by
+    default.
+    """
+
+    def __init__(self, path: str, control: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self._tokenizer.encode_special_tokens = not control
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()] if control else []
+        # Around a control token white space is cut in another way, so such texts are encoded whole.
+        self._whole = re.compile("|".join([_INNER_SPACE.pattern, *added]))
         self._spaced: dict[str, bytes] = {}
         self.id_limit = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        # Byte-level vocabularies write a space as this letter.
+        self._starts = np.array([(self._tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.id_limit)])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = []
@@ -48,10 +61,23 @@ class TextEncoder:
             ids += [np.array(x.ids, "<u4").tobytes() for x in found]
         return ids
 
+    def _encode_spaced(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece with a space before it."""
+        plain = [p for p in pieces if p and not _SPACE.search(p)]
+        out = {}
+        for i in range(0, len(plain), STRINGS_PER_CALL):
+            groups = [plain[j:j + PIECES_PER_STRING] for j in range(i, min(i + STRINGS_PER_CALL, len(plain)), PIECES_PER_STRING)]
+            for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
+                # A piece without white space starts at the only one of its tokens that holds a space.
+                start = np.flatnonzero(self._starts[np.frombuffer(ids, "<u4")]) * 4
+                out.update(zip(group, (ids[a:b] for a, b in zip(start.tolist(), [*start[1:].tolist(), len(ids)]))))
+        rest = [p for p in pieces if p not in out]
+        return out | dict(zip(rest, self._encode([" " + p for p in rest])))
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each whole text; a null text counts as empty."""
         texts = [t or "" for t in texts]
-        split = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [None if self._whole.search(t) else t.split(" ") for t in texts]
         known = self._spaced
         needed = {p for pieces in split if pieces for p in pieces[1:]}
         new = [p for p in needed if p not in known]
@@ -59,7 +85,7 @@ class TextEncoder:
         if full and 8 * len(new) > sum(len(pieces) for pieces in split if pieces):
             known.clear()  # mostly new pieces: these texts are of another kind
             new, full = list(needed), False
-        known.update(zip(new, self._encode([" " + p for p in new])))
+        known.update(self._encode_spaced(new))
         first = iter(self._encode([t if pieces is None else pieces[0] for t, pieces in zip(texts, split)]))
         ids = [
             next(first) if pieces is None else b"".join([next(first), *map(known.__getitem__, pieces[1:])])
@@ -71,8 +97,8 @@ class TextEncoder:
         return ids
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, control: bool = False) -> TextEncoder:
     """This worker's encoder for a tokenizer file, loaded once per process."""
-    if path not in _LOADED:
-        _LOADED[path] = TextEncoder(path)
-    return _LOADED[path]
+    if (path, control) not in _LOADED:
+        _LOADED[path, control] = TextEncoder(path, control)
+    return _LOADED[path, control]

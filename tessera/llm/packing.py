@@ -115,12 +115,13 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int | None = END_ID,
-                   key: str = "doc_id", text: str = "text", loss_share: Column | None = None) -> DataFrame:
+                   key: str = "doc_id", text: str = "text", loss_share: Column | None = None, control: bool = False) -> DataFrame:
     """Encode documents and pack their ids; one row per piece.
 
     Returns ``key, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
     ``loss_share`` gives the share of a document's ids, at its end, that bear
-    loss (an answer after its prompt); by default all do.  A null text counts
+    loss (an answer after its prompt); by default all do.  ``control`` lets
+    control tokens' strings in a text stand for the tokens.  A null text counts
     as empty and still has its end id; with no end id it has no piece.  Null
     and repeated keys are packed like any others, and an empty table gives no
     rows.
@@ -128,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
     share = F.lit(1.0) if loss_share is None else F.coalesce(loss_share.cast("double"), F.lit(1.0))
 
     def pack(batches):
-        use, packer = encoder(tokenizer), Packer(limits)
+        use, packer = encoder(tokenizer, control), Packer(limits)
         end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << TASK_SHIFT
         held: dict[int, list] = {}  # examples with ids still to place: key, ids, ids left
@@ -164,5 +165,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
+    """Pack all documents into sequences of at most 1024 tokens, however many short documents one takes."""
+    return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer(), Limits(segments=1024), control=True)

@@ -96,9 +96,10 @@ def read_token_file(path: str, wanted: Collection[int] | None = None) -> Iterato
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = END_ID,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+                      key: str = "doc_id", text: str = "text", control: bool = False) -> DataFrame:
     """Encode ``docs`` and write their ids in ascending key order, one file per task.
 
+    ``control`` lets control tokens' strings in a text stand for the tokens.
     A null text is encoded as empty, so its frame holds the end id alone; null
     keys come first and repeated keys each keep a frame.  Returns one row per
     file: ``path``, ``n_docs``, ``n_ids`` and ``start``, the ids in all files
@@ -106,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def write(batches):
-        use = encoder(tokenizer)
+        use = encoder(tokenizer, control)
         end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
         out, n, low = None, 0, None
         for batch in batches:
@@ -162,6 +163,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to files, read them back and report each document's place and checksum."""
-    files = write_token_files(read_table(spark, data_dir, "documents"), new_folder(spark, "token-files"), default_tokenizer())
+    files = write_token_files(read_table(spark, data_dir, "documents"), new_folder(spark, "token-files"),
+                              default_tokenizer(), control=True)
     return read_token_files(files).select(
         F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

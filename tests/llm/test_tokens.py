@@ -20,12 +20,12 @@ TEXTS = ["Hello  world", "", None, "tabs\tand \n lines\n\n  end ", "it's 123,456
          "<|endoftext|> inside", " lead", "   ", "a  b   c"]
 
 
-PLAIN = Tokenizer.from_file(default_tokenizer())
+PLAIN, CONTROL = Tokenizer.from_file(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
 PLAIN.encode_special_tokens = True
 
 
-def plain_ids(text, end):
-    return PLAIN.encode(text or "", add_special_tokens=False).ids + [end]
+def plain_ids(text, end, tokenizer=PLAIN):
+    return tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
 @settings(max_examples=300, deadline=None)
