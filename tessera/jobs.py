@@ -74,6 +74,7 @@ JOBS = {
     "service_bay_driver_report": driver_types.service_bay_driver_report,
     "sightings_yearly_totals": sightings.sightings_yearly_totals,
     "tumour_accuracy_error": tumour_scoring.tumour_accuracy_error,
+    "tumour_area_automatic_histogram": tumour.tumour_area_automatic_histogram,
     "tumour_area_histogram": tumour.tumour_area_histogram,
     "tumour_area_worst_totals": tumour.tumour_area_worst_totals,
     "tumour_auto_prepare": tumour.tumour_auto_prepare,

@@ -11,17 +11,48 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.fitting import array_sum
 
-def equal_width_histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 20) -> DataFrame:
+#: Terms of the kernel's series around the middle of a cell half a bandwidth wide, and bandwidths after which a kernel is 0.
+KERNEL_TERMS, KERNEL_REACH = 14, 9
+
+
+def best_bin_count(df: DataFrame, value: str, most: int = 100) -> int:
+    """The number of equal-width bins, up to ``most``, that shows the values' density with the least expected error.
+
+    Of all numbers of bins it is the one with the least (2 mean - variance) /
+    width^2 of its counts (Shimazaki and Shinomoto, 2007), ties going to fewer
+    bins.  One pass counts the values for all of them.
+    """
+    rows = df.select(F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    lo, hi = rows.agg(F.min("x"), F.max("x")).first()
+    if lo is None or lo == hi:
+        return 1
+    starts = np.cumsum([0, *range(1, most + 1)])
+
+    def count(table: np.ndarray) -> np.ndarray:
+        x = table[:, 0] - lo
+        return np.concatenate([
+            np.bincount(np.minimum(np.floor(x / ((hi - lo) / bins)).astype(int), bins - 1), minlength=bins) for bins in range(1, most + 1)])
+
+    counts = np.split(array_sum(rows, count, int(starts[-1])), starts[1:-1])
+    return 1 + int(np.argmin([(2 * c.mean() - c.var()) * len(c) ** 2 for c in counts]))
+
+
+def equal_width_histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int | None = 20) -> DataFrame:
     """Counts per equal-width bin of ``value`` (1..bins) and per ``by`` group.
 
     Bin edges come from the global min and max; the maximum falls in the
-    last bin, and a constant column puts every row in bin 1.
+    last bin, and a constant column puts every row in bin 1.  Without a number
+    of bins the data decide (see ``best_bin_count``).
     """
+    bins = bins or best_bin_count(df, value)
     rows = df.filter(F.col(value).isNotNull())
     lo, hi = rows.agg(F.min(value), F.max(value)).first()
     if lo is None:
@@ -72,9 +103,13 @@ def gaussian_kde(
     bw = 0.9 min(s, IQR/1.34) n^-0.2 (falling back to s, |x1| or 1 when that
     is 0; x1 is the smallest value); the grid spans [min - cut bw, max + cut bw].
     Values are first counted per distinct value (checkpointed once, as every
-    later step reads the counts), so repeated measurements are expanded
-    once, to every grid point, and densities are summed per grid point.  Quartiles come from the exact
-    counting quantiles, never from a buffer of all values.
+    later step reads the counts).  Quartiles come from the exact counting
+    quantiles, never from a buffer of all values.
+
+    The densities are a fast Gauss transform: values are summed by cells half a
+    bandwidth wide into the first terms of the kernel's series around the
+    cell's middle, and only cells, not values, are spread over the grid.  The
+    result is within 1e-10 of the direct sum.
     """
     from tessera.operators.ordering import fits_broadcast, keyed_join
     from tessera.operators.profiling import exact_quantiles
@@ -115,14 +150,19 @@ def gaussian_kde(
         .select(*by, "n", "bw", "g0", "step")
     )
     joined = keyed_join(counts, grid, by, "inner", broadcast=few_groups)
-    expanded = joined.select(
-        *by, "bw", "g0", "step", "_x", "_c",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
-    )
-    gx = F.col("g0") + F.col("j") * F.col("step")
-    z = (gx - F.col("_x")) / F.col("bw")
-    phi = F.col("_c") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    dens = expanded.groupBy(*by, "j").agg(F.sum(phi).alias("_k"))
+    at = (F.col("_x") - F.col("g0")) / F.col("bw")
+    joined = joined.withColumn("_cell", F.floor(2 * at)).withColumn("_d", at - (F.col("_cell") + 0.5) / 2)
+    # exp(-(t - d)^2 / 2) = exp(-t^2 / 2) * sum over k of t^k / k! * d^k exp(-d^2 / 2)
+    weight = F.col("_c") * F.exp(-0.5 * F.col("_d") * F.col("_d"))
+    cells = joined.groupBy(*by, "bw", "g0", "step", "_cell").agg(
+        *[F.sum(weight * F.pow("_d", F.lit(k))).alias(f"_a{k}") for k in range(KERNEL_TERMS)])
+    middle, per_step = (F.col("_cell") + 0.5) / 2, F.col("bw") / F.col("step")
+    first = F.greatest(F.ceil((middle - KERNEL_REACH) * per_step), F.lit(0))
+    last = F.least(F.floor((middle + KERNEL_REACH) * per_step), F.lit(points - 1))
+    spread_out = cells.filter(first <= last).withColumn("j", F.explode(F.sequence(first, last))).withColumn("_t", F.col("j") / per_step - middle)
+    series = reduce(lambda rest, k: F.col(f"_a{k}") + rest * F.col("_t") / (k + 1), range(KERNEL_TERMS - 2, -1, -1), F.col(f"_a{KERNEL_TERMS - 1}"))
+    phi = F.exp(-0.5 * F.col("_t") * F.col("_t")) * series / math.sqrt(2 * math.pi)
+    dens = spread_out.groupBy(*by, "j").agg(F.sum(phi).alias("_k"))
     full = grid.select(*by, "n", "bw", "g0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
     out = keyed_join(full, dens, [*by, "j"], "left")
     return out.select(

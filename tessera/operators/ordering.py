@@ -104,8 +104,11 @@ def order_buckets(
 
     Groups above ``rows_per_bucket`` rows are cut at approximate quantiles of
     the first order key (computed only over those groups, then checkpointed so
-    every later use sees the same cuts); smaller groups form one bucket.
-    Returns the frame and whether any group was cut.
+    every later use sees the same cuts); smaller groups form one bucket.  A
+    group has as many cuts as its size asks for, so all groups together have no
+    more than about MAX_BUCKETS.  That bounds the table of cuts, which is sent
+    to all tasks: a group is spread over its buckets without ever being
+    shuffled by its own key.  Returns the frame and whether any group was cut.
     """
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     key_name, ascending = order[0]
@@ -113,11 +116,12 @@ def order_buckets(
     if not ascending:
         key = -key
     by = list(by)
-    sized = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else None
     if by:
-        largest = sized.agg(F.max("_n")).first()[0] or 0
+        sized = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        largest, total = sized.agg(F.coalesce(F.max("_n"), F.lit(0)), F.coalesce(F.sum("_n"), F.lit(0))).first()
     else:
-        largest = df.count()
+        largest = total = df.count()
+    rows_per_bucket = max(rows_per_bucket, math.ceil(total / MAX_BUCKETS))
     nb = _bucket_count(largest, rows_per_bucket)
     if nb <= 1:
         return df.withColumn(bucket_col, F.lit(0)), False
@@ -126,22 +130,23 @@ def order_buckets(
     keyed = df.withColumn("_okey", key)
     if not by:
         bounds = sorted(set(keyed.agg(F.percentile_approx("_okey", probs, accuracy).alias("b")).first()["b"]))
-        lit_bounds = F.array(*[F.lit(float(b)) for b in bounds])
+        # One text that the optimiser turns into one array value, instead of a literal for every bound.
+        lit_bounds = F.split(F.lit(" ".join(map(repr, bounds))), " ").cast("array<double>")
         return keyed.withColumn(
             bucket_col, count_below(lit_bounds, F.col("_okey"), len(bounds))
         ).drop("_okey"), True
-    hot = sized.filter(F.col("_n") > rows_per_bucket).select(*by)
-    hot_rows = keyed_join(keyed, hot, by, "left_semi")
+    hot = sized.filter(F.col("_n") > rows_per_bucket)
+    hot_rows = keyed_join(keyed, hot, by, "inner", broadcast=True)
     checkpoint_root(df.sparkSession)
+    every = F.floor(nb / F.ceil(F.col("_n") / rows_per_bucket))
     bounds_df = (
-        hot_rows.groupBy(*by)
-        .agg(F.percentile_approx("_okey", probs, accuracy).alias("_bounds"))
+        hot_rows.groupBy(*by, "_n")
+        .agg(F.percentile_approx("_okey", probs, accuracy).alias("_cuts"))
+        .select(*by, F.filter("_cuts", lambda _, i: (i + 1) % every == 0).alias("_bounds"))
         .checkpoint(eager=True)
     )
-    n_hot = bounds_df.count()
-    small = n_hot <= BROADCAST_ROWS // max(1, nb)
     return (
-        keyed_join(keyed, bounds_df, by, "left", broadcast=small)
+        keyed_join(keyed, bounds_df, by, "left", broadcast=True)
         .withColumn(
             bucket_col,
             F.coalesce(count_below(F.col("_bounds"), F.col("_okey"), nb), F.lit(0)),
@@ -150,6 +155,34 @@ def order_buckets(
     ), True
 
 
+def first_distinct(df: DataFrame, order: Sequence[tuple[str, bool]], n: int) -> DataFrame:
+    """The first ``n`` rows with distinct values in the ``order`` columns, one copy of each, in that order.
+
+    Each pass sorts only a few rows out of every task.  If copies leave fewer
+    than ``n`` values among them, the next pass starts behind the last value
+    seen, so a row delivered a million times costs one pass and enlarges no
+    sort.  For previews: the rows travel to the driver.  Order columns with a
+    null are passed over.
+    """
+    names = [name for name, _ in order]
+    some, found, rest = max(4 * n, 16), {}, df.dropna(subset=names)
+    left = rest
+    while len(found) < n:
+        rows = left.orderBy(*[F.col(name).asc() if up else F.col(name).desc() for name, up in order]).limit(some).collect()
+        for row in rows:
+            found.setdefault(tuple(row[name] for name in names), row)
+        if len(rows) < some:
+            break
+        behind = same = None
+        for name, up in order:
+            value = F.lit(rows[-1][name]).cast(df.schema[name].dataType)
+            further = F.col(name) > value if up else F.col(name) < value
+            behind = further if behind is None else behind | (same & further)
+            same = F.col(name) == value if same is None else same & (F.col(name) == value)
+        left = rest.filter(behind)
+    return df.sparkSession.createDataFrame(list(found.values())[:n], df.schema)
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],

@@ -15,7 +15,7 @@ from tessera.functions import cleaning
 from tessera.functions.hashing import unit_hash_sql
 from tessera.operators import sampling
 from tessera.operators.charts import gaussian_kde, stacked_totals
-from tessera.operators.ordering import running_totals
+from tessera.operators.ordering import first_distinct, running_totals
 from tessera.operators.profiling import quartile_summary
 from tessera.session import checkpoint_root, data_tag, read_table, run_path
 
@@ -90,29 +90,10 @@ FROM last ORDER BY position
 """
 
 
-def top_distinct(df: DataFrame, key: str, order: list, n: int) -> DataFrame:
-    """The first ``n`` distinct keys in ``order`` (a list of sort columns).
-
-    A distributed top-m (m starting at 4n) is taken from the raw rows; when
-    it already holds n distinct keys those are provably the answer, so the
-    full table is never deduplicated.  Otherwise m grows, and past the table
-    size the table is deduplicated outright.
-    """
-    m = max(4 * n, 16)
-    while True:
-        cand = df.orderBy(*order).limit(m).dropDuplicates([key]).orderBy(*order).limit(n)
-        got = cand.count()
-        if got >= n:
-            return cand
-        if df.limit(m + 1).count() <= m:
-            return df.dropDuplicates([key]).orderBy(*order).limit(n)
-        m *= 8
-
-
 def brake_events_tail(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """The last n events by time (then id), returned in time order with positions."""
     events = read_table(spark, data_dir, "brake_events")
-    last = top_distinct(events, "event_id", [F.col("event_ts").desc(), F.col("event_id").desc()], n)
+    last = first_distinct(events, [("event_ts", False), ("event_id", False)], n)
     w = Window.orderBy("event_ts", "event_id")
     return last.select(F.row_number().over(w).cast("int").alias("position"), *events.columns).orderBy("position")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import first_distinct
 from tessera.session import read_table
 from tessera.sources.text import read_json_lines
 
@@ -92,28 +93,10 @@ def loan_top_regions(spark: SparkSession, data_dir: str, k: int = 2) -> DataFram
 def loan_projects_head(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Bounded preview: the first n projects by id (id, borrower), via SQL over a view.
 
-    The inner ``ORDER BY id LIMIT m`` is a distributed top-m (each task keeps
-    m rows), so only m rows are deduplicated instead of every project.  When
-    those m rows already hold n distinct ids they are provably the first n
-    (copies of an id sort together); otherwise m grows.
+    Only a few rows of each task are sorted, however often a project repeats.
     """
     view = register_projects(spark, data_dir)
-    m = max(4 * int(n), 16)
-    total = None
-    while True:
-        head = spark.sql(
-            f"""
-            SELECT id, any_value(borrower) AS borrower
-            FROM (SELECT id, borrower FROM {view} ORDER BY id LIMIT {m}) top_rows
-            GROUP BY id ORDER BY id LIMIT {int(n)}
-            """
-        )
-        if head.count() >= n:
-            return head
-        total = total if total is not None else spark.table(view).count()
-        if m >= total:
-            return head
-        m *= 8
+    return first_distinct(spark.sql(f"SELECT id, borrower FROM {view}"), [("id", True)], n)
 
 
 def sector_names(projects: DataFrame) -> DataFrame:

@@ -116,6 +116,25 @@ def tumour_area_histogram(spark: SparkSession, data_dir: str, bins: int = 20) ->
     return equal_width_histogram(rows, "area_mean", ["diagnosis"], bins)
 
 
+AUTOMATIC_HISTOGRAM_SQL = """
+WITH rows AS (SELECT DISTINCT id, upper(trim(diagnosis)) AS diagnosis, area_mean AS x FROM tumour_scans
+              WHERE upper(trim(diagnosis)) IN ('M', 'B') AND area_mean IS NOT NULL),
+edge AS (SELECT min(x) AS lo, max(x) AS hi FROM rows),
+sizes AS (SELECT b::INTEGER AS bins, lo, (hi - lo) / b AS width FROM edge, range(1, 101) t(b)),
+placed AS (SELECT bins, lo, width, diagnosis, CASE WHEN width > 0 THEN least(floor((x - lo) / width) + 1, bins) ELSE 1 END::INTEGER AS bin FROM rows, sizes),
+counts AS (SELECT bins, bin, count(*) AS k FROM placed GROUP BY ALL),
+cost AS (SELECT bins, (2 * sum(k) / bins - (sum(k * k) / bins - (sum(k) / bins) ** 2)) * bins * bins AS cost FROM counts GROUP BY bins)
+SELECT bin, lo + (bin - 1) * width AS lower, lo + bin * width AS upper, diagnosis, count(*) AS n
+FROM placed WHERE bins = (SELECT bins FROM cost ORDER BY cost, bins LIMIT 1) GROUP BY ALL
+"""
+
+
+def tumour_area_automatic_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of mean area per diagnosis, with as many bins as the data support."""
+    rows = labelled_scans(spark, data_dir).select(F.col("actual").alias("diagnosis"), "area_mean")
+    return equal_width_histogram(rows, "area_mean", ["diagnosis"], None)
+
+
 AREA_WORST_TOTALS_SQL = """
 SELECT upper(trim(diagnosis)) AS diagnosis, CAST(COUNT(*) AS BIGINT) AS n_rows, SUM(area_worst) AS total_area_worst
 FROM (SELECT DISTINCT * FROM tumour_scans) WHERE upper(trim(diagnosis)) IN ('M', 'B')

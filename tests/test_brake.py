@@ -72,9 +72,8 @@ def test_density_integrates_to_one(spark, sf_dir, duck):
         bw = 0.9 * min(s, (q3 - q1) / 1.34) * n ** -0.2
         assert math.isclose(g.bandwidth.iloc[0], bw, rel_tol=1e-9)
         assert len(g) == 512
-        mid = g.iloc[200]
-        direct = np.exp(-0.5 * ((mid.x - x) / bw) ** 2).sum() / (n * bw * math.sqrt(2 * math.pi))
-        assert math.isclose(mid.density, direct, rel_tol=1e-9)
+        direct = np.exp(-0.5 * ((g.x.to_numpy()[:, None] - x) / bw) ** 2).sum(1) / (n * bw * math.sqrt(2 * math.pi))
+        assert np.abs(g.density - direct).max() < 1e-10
         area = np.trapezoid(g.density, g.x)
         assert abs(area - 1) < 1e-3
 

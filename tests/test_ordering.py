@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import flag_first_k, running_totals
+from tessera.operators.ordering import first_distinct, flag_first_k, running_totals
 from tessera.operators.sampling import keyed_uniform
 
 
@@ -50,3 +50,23 @@ def test_first_k_per_group(spark):
         ordered = part.sort_values(["u", "k"])
         want = set(ordered.k.iloc[:k])
         assert set(part[part.selected].k) == want
+
+
+def test_many_hot_groups_of_unlike_size(spark):
+    rng = np.random.default_rng(5)
+    sizes = {"huge": 3000, **{f"g{i}": 60 for i in range(20)}, **{f"s{i}": 3 for i in range(50)}}
+    pdf = pd.DataFrame({"g": np.repeat(list(sizes), list(sizes.values()))})
+    pdf["v"], pdf["k"] = rng.integers(0, 500, len(pdf)).astype(float), np.arange(len(pdf))
+    got = running_totals(spark.createDataFrame(pdf), [("v", False), ("k", True)], ["g"], "rn", rows_per_bucket=30)
+    exp = pdf.sort_values(["g", "v", "k"], ascending=[True, False, True])
+    exp["rn"] = exp.groupby("g").cumcount() + 1
+    m = got.toPandas().merge(exp[["k", "rn"]], on="k", suffixes=("", "_e"))
+    assert len(m) == len(pdf) and (m.rn == m.rn_e).all()
+
+
+def test_previews_pass_over_copies(spark):
+    rows = [(7, "x", 1.0)] * 500 + [(9, "y", 1.0)] * 40 + [(9, "a", 2.0), (9, "b", 2.0), (3, "z", 5.0), (None, "n", 1.0)]
+    df = spark.createDataFrame(rows, "t long, k string, v double")
+    last = [tuple(r) for r in first_distinct(df, [("t", False), ("k", True)], 4).collect()]
+    assert last == [(9, "a", 2.0), (9, "b", 2.0), (9, "y", 1.0), (7, "x", 1.0)]
+    assert [r["t"] for r in first_distinct(df, [("t", True), ("k", True)], 10).collect()] == [3, 7, 9, 9, 9]

@@ -17,6 +17,7 @@ from tessera.plans.tumour_scoring import MEASURES
     ("tumour_mean_columns", "MEAN_COLUMNS_SQL"),
     ("tumour_name_normalize", "NAME_NORMALIZE_SQL"),
     ("tumour_area_histogram", "AREA_HISTOGRAM_SQL"),
+    ("tumour_area_automatic_histogram", "AUTOMATIC_HISTOGRAM_SQL"),
     ("tumour_impute_missing", "IMPUTE_SQL"),
     ("tumour_scale_features", "SCALE_SQL"),
     ("tumour_auto_prepare", "AUTO_PREPARE_SQL"),
