@@ -110,21 +110,28 @@ def listed(table: np.ndarray, fingerprint: np.ndarray) -> np.ndarray:
 
 
 def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, inner: int = 0, table: Broadcast | None = None) -> np.ndarray:
-    """A bit table of the runs of these sizes that occur ``least`` times, if all runs of ``inner`` words in them are listed."""
+    """A bit table of the runs of these sizes that occur ``least`` times, if all runs of ``inner`` words in them are listed.
+
+    With ``inner`` above 1 the single words of listed runs are in the table too.
+    """
 
     def count(batches):
         for batch in batches:
             for words, _ in stretches(batch):
-                found = []
+                found, known = [], np.zeros(len(words.start) + 1, bool)
+                if table is not None:
+                    at, inside = words.runs(inner)
+                    known[at] = listed(table.value, inside)
                 for size in sizes:
                     first, fingerprint = words.runs(size)
                     if table is not None:
-                        known = np.zeros(len(words.start) + 1, bool)
-                        at, inside = words.runs(inner)
-                        known[at] = listed(table.value, inside)
                         fingerprint = fingerprint[np.logical_and.reduce([known[first + i] for i in range(size - inner + 1)])]
                     found.append(fingerprint)
                 values, counts = np.unique(np.concatenate(found), return_counts=True)
+                if inner > 1:
+                    member = np.logical_or.reduce([np.roll(known, i) for i in range(inner)])[:len(words.start)]
+                    parts = np.unique(words.runs(1)[1][member])
+                    values, counts = np.append(values, parts), np.append(counts, np.full(len(parts), least))
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["run", "count"])
 
     runs = texts.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
@@ -178,9 +185,10 @@ def phrase_texts(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def phrase_counts(docs: DataFrame, least: int, group: str = "lang", text: str = "text") -> DataFrame:
-    """``<group>, size, phrase, count`` of all runs of up to four words that occur ``least`` times in their group.
+    """``<group>, size, phrase, count`` of all runs of two to four words that occur ``least`` times in their group.
 
-    The row of size 0 counts all the group's words.
+    The words that make up such runs have a row each, too, and the row of size
+    0 counts all the group's words.
     """
     spark = docs.sparkSession
     name = F.coalesce(F.col(group).cast("string"), F.lit("und"))
@@ -193,7 +201,7 @@ def phrase_counts(docs: DataFrame, least: int, group: str = "lang", text: str =
     shipped = spark.sparkContext.broadcast(double)
     longer = _frequent(texts, tuple(range(3, LONGEST + 1)), least, 2, shipped)
     shipped.unpersist()
-    table = spark.sparkContext.broadcast(single | double | longer)
+    table = spark.sparkContext.broadcast(double | longer)
 
     def read(batches):
         for batch in batches:
