@@ -29,6 +29,8 @@ LONGEST = 4
 BYTES_PER_STEP = 4 << 20
 #: Bits of the table of frequent fingerprints (8 MB); more bits let fewer others through.
 TABLE_BITS = 26
+#: Leading bits of a fingerprint that are counted apart; fewer bits make the shuffle smaller.
+COUNTED_BITS = 40
 #: Parts in which each language's phrases are ranked before its best are put together.
 SLICES = 256
 
@@ -127,16 +129,17 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, inner: int =
                     if table is not None:
                         fingerprint = fingerprint[np.logical_and.reduce([known[first + i] for i in range(size - inner + 1)])]
                     found.append(fingerprint)
-                values, counts = np.unique(np.concatenate(found), return_counts=True)
+                short = np.uint64(64 - COUNTED_BITS)
+                values, counts = np.unique(np.concatenate(found) >> short, return_counts=True)
                 if inner > 1:
                     member = np.logical_or.reduce([np.roll(known, i) for i in range(inner)])[:len(words.start)]
-                    parts = np.unique(words.runs(1)[1][member])
+                    parts = np.unique(words.runs(1)[1][member] >> short)
                     values, counts = np.append(values, parts), np.append(counts, np.full(len(parts), least))
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["run", "count"])
 
     runs = texts.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
-    slot = F.shiftrightunsigned("run", 64 - TABLE_BITS)
-    bits = runs.select(F.shiftright(slot, 6).alias("place"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(run, {64 - TABLE_BITS}) & 63 AS int))").alias("bit"))
+    slot = F.shiftright("run", COUNTED_BITS - TABLE_BITS)
+    bits = runs.select(F.shiftright(slot, 6).alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int")).alias("bit"))
     found = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     out[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
@@ -155,8 +158,8 @@ def first_alike(fingerprint: np.ndarray, equal: Callable[[np.ndarray, np.ndarray
     return out
 
 
-def phrase_texts(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """``first, size, count, text`` of the distinct listed runs, with ``first`` the first word of one occurrence."""
+def phrase_texts(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """``first, count, text`` of the distinct listed runs, with ``first`` the first word of one occurrence."""
     length = words.end - words.start
 
     def same_word(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -179,9 +182,9 @@ def phrase_texts(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
         alike = first_alike(fingerprint, lambda a, b: np.logical_and.reduce([word[first[a] + i] == word[first[b] + i] for i in range(size)]))
         one, count = np.unique(alike, return_counts=True)
         parts = [names.take(pa.array(place[first[one] + i])) for i in range(size)]
-        out.append((first[one], np.full(len(one), size), count, pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]))
-    first, size, count, texts = zip(*out)
-    return np.concatenate(first), np.concatenate(size), np.concatenate(count), pa.concat_arrays(texts)
+        out.append((first[one], count, pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]))
+    first, count, texts = zip(*out)
+    return np.concatenate(first), np.concatenate(count), pa.concat_arrays(texts)
 
 
 def phrase_counts(docs: DataFrame, least: int, group: str = "lang", text: str = "text") -> DataFrame:
@@ -208,18 +211,20 @@ def phrase_counts(docs: DataFrame, least: int, group: str = "lang", text: str =
             for words, row in stretches(batch):
                 if not len(words.start):
                     continue
-                first, size, count, phrase = phrase_texts(words, table.value)
-                rows, some, total = np.unique(words.group, return_index=True, return_counts=True)
-                first, size = np.append(first, some), np.append(size, np.zeros(len(rows), np.int64))
-                names = batch.column(2).take(pa.array(words.row[first] + row))
-                phrase = pa.concat_arrays([phrase, pa.array([b""] * len(rows), pa.binary())])
+                first, count, phrase = phrase_texts(words, table.value)
+                groups, some, total = np.unique(words.group, return_index=True, return_counts=True)
+                names = batch.column(2).take(pa.array(words.row[np.append(first, some)] + row))
+                phrase = pa.concat_arrays([phrase, pa.array([b""] * len(groups), pa.binary())]).cast(pa.string())
+                # One text holds both, as a phrase never holds a line break: a smaller row to shuffle.
                 yield pa.RecordBatch.from_arrays(
-                    [names, pa.array(size, pa.int32()), phrase.cast(pa.string()), pa.array(np.append(count, total))],
-                    names=["name", "size", "phrase", "count"])
-
-    found = texts.mapInArrow(read, "name string, size int, phrase string, count long")
-    return found.groupBy(F.col("name").alias(group), "size", "phrase").agg(F.sum("count").alias("count")).filter(
-        (F.col("count") >= least) | (F.col("size") == 0))
+                    [pc.binary_join_element_wise(names, phrase, "\n"), pa.array(np.append(count, total))], names=["key", "count"])
+
+    found = texts.mapInArrow(read, "key string, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    phrase = F.substring_index("key", "\n", -1)
+    size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    name = F.expr("left(key, length(key) - length(phrase) - 1)")
+    return found.select("key", size.alias("size"), phrase.alias("phrase"), "count").filter(
+        (F.col("count") >= least) | (F.col("size") == 0)).select(name.alias(group), "size", "phrase", "count")
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, group: str = "lang", text: str = "text") -> DataFrame:

@@ -61,10 +61,9 @@ def test_runs_that_share_a_fingerprint(monkeypatch):
     words = phrases.Words(text, np.array([len(text)]), np.zeros(1, np.uint64))
     assert len(np.unique(words.hash)) < 5
     everything = np.full(1 << (phrases.TABLE_BITS - 6), 2**64 - 1, np.uint64)
-    _, size, count, found = phrases.phrase_texts(words, everything)
-    assert sorted(zip(size.tolist(), count.tolist(), found.to_pylist())) == [
-        (1, 1, b"city"), (1, 1, b"of"), (1, 1, b"the"), (1, 2, b"new"), (1, 2, b"york"), (2, 1, b"city of"),
-        (2, 1, b"the city"), (2, 2, b"new york"), (3, 1, b"the city of")]
+    _, count, found = phrases.phrase_texts(words, everything)
+    assert dict(zip(found.to_pylist(), count.tolist())) == {
+        b"city": 1, b"of": 1, b"the": 1, b"new": 2, b"york": 2, b"city of": 1, b"the city": 1, b"new york": 2, b"the city of": 1}
 
 
 def test_documents(spark, small_dir):
