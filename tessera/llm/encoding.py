@@ -46,9 +46,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = not control
-        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()] if control else []
-        # Around a control token white space is cut in another way, so such texts are encoded whole.
-        self._whole = re.compile("|".join([_INNER_SPACE.pattern, *added]))
+        self._control = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()] if control else []
         self._spaced: dict[str, bytes] = {}
         self.id_limit = self._tokenizer.get_vocab_size(with_added_tokens=True)
         # Byte-level vocabularies write a space as this letter.
@@ -61,6 +59,10 @@ class TextEncoder:
             ids += [np.array(x.ids, "<u4").tobytes() for x in found]
         return ids
 
+    def _is_whole(self, text: str) -> bool:
+        """Whether a text must be encoded whole: white space is cut in another way around control tokens, too."""
+        return any(token in text for token in self._control) or _INNER_SPACE.search(text) is not None
+
     def _encode_spaced(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of each piece with a space before it."""
         plain = [p for p in pieces if p and not _SPACE.search(p)]
@@ -77,7 +79,7 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each whole text; a null text counts as empty."""
         texts = [t or "" for t in texts]
-        split = [None if self._whole.search(t) else t.split(" ") for t in texts]
+        split = [None if self._is_whole(t) else t.split(" ") for t in texts]
         known = self._spaced
         needed = {p for pieces in split if pieces for p in pieces[1:]}
         new = [p for p in needed if p not in known]
