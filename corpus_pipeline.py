@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of its source asks; a repeated document is a repeated row."""
-    mixed = mixing.mix_sources(docs)
-    copies = mixed.filter("mix_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return copies.select(*[F.col(f"`{c}`") for c in docs.columns])
+    mixed = mixing.mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"))
+    copies = mixed.filter("mix_copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    return copies.select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
