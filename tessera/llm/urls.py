@@ -9,6 +9,7 @@ the rules whose tokens a URL has.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -21,6 +22,8 @@ UNWANTED = "label=unwanted"
 #: A combination is a rule if so many unwanted URLs have it, however many others are labelled, and they are this share of all that have it.
 MIN_UNWANTED = 5
 MIN_CONFIDENCE = 0.5
+#: Odds that chance alone gives any rule at all.
+CHANCE = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -65,28 +68,53 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(F.concat(domains, words, keys)), F.array().cast("array<string>"))
 
 
+def beats_chance(unwanted: Column, labelled: Column, share: float, tried: int) -> Column:
+    """Whether ``unwanted`` of ``labelled`` URLs are more than chance would give the luckiest of ``tried`` combinations.
+
+    Chernoff's bound on the odds of so many unwanted URLs, where ``share`` of
+    all are unwanted, must stay below ``CHANCE`` after all tries.
+    """
+    part = unwanted / labelled
+    rest = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - share))).otherwise(0.0)
+    return (part > share) & (labelled * (part * F.log(part / share) + rest) >= math.log(max(tried, 1) / CHANCE))
+
+
 def mine_rules(labelled: DataFrame, min_unwanted: int = MIN_UNWANTED, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``tokens, confidence, unwanted`` of the combinations that mark unwanted URLs.
 
     ``labelled`` has ``url`` and boolean ``unwanted``; rows where either is
-    null are no evidence.  A token that is a rule by itself is not combined
-    with others, as its rule fits all their URLs; one that too few unwanted
-    URLs have can't be part of a rule.
+    null are no evidence, and repeated rows count once.  A rule's URLs must be
+    unwanted clearly more often than labelled URLs in general, so labels that
+    don't depend on the URL, or are all alike, give no rules.  A token that is
+    a rule by itself is not combined with others, as its rule fits all their
+    URLs; one that too few unwanted URLs have can't be part of a rule.
     """
-    rows = labelled.filter(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select(
-        F.monotonically_increasing_id().alias("row"), "url", "unwanted").select("row", "unwanted", F.explode(url_tokens(F.col("url"))).alias("token"))
-    counts = rows.groupBy("token").agg(F.count_if("unwanted").alias("n"), F.avg(F.col("unwanted").cast("int")).alias("confidence")).filter(
-        F.col("n") >= min_unwanted).checkpoint()
-    alone = F.col("confidence") >= min_confidence
-    items = rows.join(counts.filter(~alone).select("token"), "token").groupBy("row").agg(F.concat(
+    known = labelled.filter(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select("url", "unwanted").distinct().select(
+        F.monotonically_increasing_id().alias("row"), "url", "unwanted").checkpoint()
+    share = min(max(known.agg(F.avg(F.col("unwanted").cast("int"))).first()[0] or 0.0, 1e-9), 1 - 1e-9)
+    rows = known.select("row", "unwanted", F.explode(url_tokens(F.col("url"))).alias("token"))
+    counts = rows.groupBy("token").agg(F.count_if("unwanted").alias("unwanted"), F.count(F.lit(1)).alias("labelled")).filter(
+        F.col("unwanted") >= min_unwanted).checkpoint()
+    tried = counts.count()
+
+    def rule(tried: int) -> Column:
+        return (F.col("unwanted") / F.col("labelled") >= min_confidence) & beats_chance(F.col("unwanted"), F.col("labelled"), share, tried)
+
+    # Fewer unwanted URLs than this can't beat chance even where all URLs of a combination are unwanted.
+    least = max(min_unwanted, math.ceil(math.log(max(tried, 1) / CHANCE) / -math.log(share)))
+    items = rows.join(counts.filter(~rule(tried) & (F.col("unwanted") >= least)).select("token"), "token").groupBy("row").agg(F.concat(
         F.collect_list("token"), F.when(F.first("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items")).checkpoint()
-    total = max(1, items.count())
     # Half a URL less, so that rounding doesn't ask for one more.
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_unwanted - 0.5) / total), minConfidence=min_confidence).fit(items)
-    combined = model.associationRules.filter(F.col("consequent") == F.array(F.lit(UNWANTED))).select(
-        F.col("antecedent").alias("tokens"), "confidence", F.round(F.col("support") * total).cast("long").alias("unwanted"))
-    return counts.filter(alone).select(F.array("token").alias("tokens"), "confidence", F.col("n").alias("unwanted")).unionByName(
-        combined.filter(F.col("unwanted") >= min_unwanted))
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, items.count()))).fit(items).freqItemsets
+    marked = F.array_contains("items", UNWANTED)
+    combined = (
+        found.groupBy(F.array_sort(F.array_remove("items", UNWANTED)).alias("tokens"))
+        .agg(F.max(F.when(marked, F.col("freq"))).alias("unwanted"), F.max(F.when(~marked, F.col("freq"))).alias("labelled"))
+        .filter((F.size("tokens") > 1) & (F.col("unwanted") >= least)).checkpoint()
+    )
+    rules = counts.filter(rule(tried)).withColumn("tokens", F.array("token")).drop("token").unionByName(
+        combined.filter(rule(tried + combined.count())))
+    return rules.select("tokens", (F.col("unwanted") / F.col("labelled")).alias("confidence"), "unwanted")
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -105,7 +133,8 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, listed: tuple[ListedRule,
 
     The longest listed rule that fits decides.  Without one, a URL is blocked
     if it matches a mined rule, else allowed; null URLs are allowed.  An empty
-    ``labelled`` gives no mined rules.
+    ``labelled`` gives no mined rules.  All other columns pass unchanged,
+    whatever their names; earlier columns of the four names are replaced.
     """
     checkpoint_root(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
@@ -113,11 +142,11 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, listed: tuple[ListedRule,
     for r in sorted(listed, key=lambda r: len(r.name)):
         rule = F.when(r.fits(F.col("_host"), F.col("_path")), r.name).otherwise(rule)
         verdict = F.when(r.fits(F.col("_host"), F.col("_path")), r.verdict).otherwise(verdict)
-    rows = pages.withColumns({"_host": host, "_path": path}).withColumns({"_rule": rule, "_listed": verdict})
+    rows = pages.select(F.struct("*").alias("row"), "url", host.alias("_host"), path.alias("_path")).withColumns({"_rule": rule, "_listed": verdict})
     mined = mine_rules(labelled).checkpoint()
     found = matched_urls(rows.filter("_listed IS NULL AND url IS NOT NULL"), mined).select(F.col("url").alias("_url"), "confidence")
     return rows.join(found, F.col("url") == F.col("_url"), "left").select(
-        *[F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")],
+        *[F.col(f"row.`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")],
         F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule").alias("rule"),
         F.coalesce("_listed", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"))
 

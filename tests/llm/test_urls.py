@@ -55,3 +55,21 @@ def test_a_planted_host_stays_blocked_among_many_labelled_urls(spark):
     for labelled in (few.union(many.limit(100)), few.union(many)):
         got = {r["host"]: r["verdict"] for r in urls.judge_urls(pages, labelled).collect()}
         assert got == {"planted.example": "block", "h1.example": "allow"}
+
+
+def test_random_labels_block_almost_nothing(spark):
+    """URLs of seven random words, 30% of them unwanted whatever their words."""
+    def table(first, n):
+        words = [F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(40))) for k in range(7)]
+        return spark.range(first, first + n).select(F.concat_ws("/", F.lit("https://a.example"), *words, "id").alias("url"),
+                                                    (F.pmod(F.xxhash64("id"), F.lit(10)) < 3).alias("unwanted"))
+    for n in (2_000, 8_000):
+        assert urls.matched_urls(table(100_000, 2_000), urls.mine_rules(table(0, n))).count() < 20
+
+
+def test_other_columns_pass_unchanged(spark):
+    names = ["_url", "_host", "_path", "_rule", "_listed", "confidence", "row"]
+    pages = spark.createDataFrame([("http://x.org/fr/", *names)], ["url", *names])
+    got = urls.judge_urls(pages, spark.createDataFrame([], "url string, unwanted boolean"))
+    assert got.columns == [*pages.columns, "host", "path", "rule", "verdict"]
+    assert got.select(*names).first() == tuple(names)
