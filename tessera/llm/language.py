@@ -142,12 +142,14 @@ def has_letter(text: str = "text") -> Column:
 def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, text: str = "text", label: str = "lang") -> ByteNetwork | None:
     """Train on a sample of ``labelled``; None if no row has both a label and a letter.
 
-    About ``texts_per_language`` texts of each label are drawn by a hash of
-    the text, and of each ``WINDOWS_PER_TEXT`` windows spread over its length.
+    About ``texts_per_language`` distinct texts of each label are drawn by a
+    hash of the text, however often one is repeated, and of each
+    ``WINDOWS_PER_TEXT`` windows spread over its length.
     """
     rows = labelled.filter(F.col(label).isNotNull() & has_letter(text)).select(
         F.col(label).alias("label"), F.lower(F.col(text)).alias("text"))
-    counts = {r["label"]: r["count"] for r in labelled.filter(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).count().collect()}
+    texts = rows.select("label", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / n))])
@@ -157,7 +159,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     room = F.length("text") / F.lit(WINDOWS_PER_TEXT)
     spots = [F.substring(F.col("text"), F.floor(room * (k + F.pmod(F.xxhash64("text", F.lit(k)), F.lit(1000)) / 1000)).cast("int") + 1, F.lit(WINDOW))
              for k in range(WINDOWS_PER_TEXT)]
-    sample = drawn.select("label", F.array(*spots).alias("spots")).limit(2 * texts_per_language * len(counts)).toPandas()
+    sample = drawn.select("label", F.xxhash64("text").alias("hash"), F.array(*spots).alias("spots")).dropDuplicates(["label", "hash"]).toPandas()
     if sample.empty:
         return None
     languages = sorted(sample["label"].unique())
@@ -170,7 +172,9 @@ def identify(docs: DataFrame, net: ByteNetwork | None, text: str = "text") -> Da
     """Add ``lang_pred, lang_score`` to every row of ``docs``.
 
     Texts that are null or have no letter, and all texts without a trained
-    network, are ``und`` with score 0.  All other columns pass unchanged.
+    network, are ``und`` with score 0.  Repeated rows are judged alike and long
+    texts by all their windows.  All other columns pass unchanged, whatever
+    their names; earlier columns of the two names are replaced.
     """
     if net is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
@@ -192,7 +196,9 @@ def identify(docs: DataFrame, net: ByteNetwork | None, text: str = "text") -> Da
 
     predict = F.pandas_udf(run, "lang string, score double")
     found = predict(F.when(has_letter(text), F.lower(F.col(text)).cast("binary")))
-    return docs.withColumn("_found", found).withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).select(
+        *[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "lang_score")],
+        F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0) -> Column:
@@ -208,7 +214,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     net = learn_languages(docs.filter(~held_out()))
     if net is None:
         return docs.filter(has_letter())
-    return identify(docs, net).filter(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "lang_score")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return identify(rows, net).filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from tessera.session import checkpoint_root, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_SLICE = 2_000
+#: Columns that the mix adds.
+ADDED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
 
 
 def words_in(text: str = "text") -> Column:
@@ -64,12 +66,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_cop
     where its documents allow it; none is taken more than ``max_copies``
     times.  A null source is a source of its own and null texts have size 0.
     Rows with equal id, source and size are treated alike, so repeated rows
-    may be taken or left together.  An empty table stays empty.
+    may be taken or left together.  An empty table stays empty.  All other
+    columns pass unchanged, whatever their names; earlier columns of the four
+    names are replaced.
     """
     prefer = F.lit(1.0) if preference is None else F.coalesce(F.when(preference > 0, preference.cast("double")), F.lit(1.0))
-    sized = docs.withColumns({
-        "mix_size": words_in(), "_prefer": prefer,
-    }).withColumns({
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", words_in().alias("mix_size"), prefer.alias("_prefer")).withColumns({
         # Two independent hashes of the row: its random number in (0, 1) and the order of ties.
         "_u": (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "mix_size"), F.lit(1 << 52)) + 0.5) / float(1 << 52),
         "_tie": F.xxhash64(F.lit(seed + 1), "doc_id", "mix_size"),
@@ -83,6 +85,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_cop
         weights, max_copies,
     ).select("source", F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "_rows",
              F.coalesce(F.try_divide("target", "_liked"), F.lit(0.0)).alias("_rate")).checkpoint()
+    if preference is not None:
+        sources = _raise_rates(slim, sources, max_copies)
 
     ranked = _rank(keyed_join(slim, sources, ["source"], broadcast=fits_broadcast(sources)), max_copies)
     sure = ranked.groupBy("source").agg(F.sum(F.col("mix_size") * F.col("_whole")).alias("_sure"))
@@ -100,10 +104,31 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_cop
     extra = (F.col("_part") > 0) & F.coalesce(F.struct("_key", "_tie") <= F.col("_last"), F.lit(False))
     # One row per source: sent to the documents if it is small, so that texts stay where they are.
     return _rank(keyed_join(sized, cuts, ["source"], broadcast=fits_broadcast(cuts)), max_copies).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "mix_size", "mix_source_size", "mix_target",
+        *[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ADDED], "mix_size", "mix_source_size", "mix_target",
         (F.col("_whole") + extra.cast("int")).cast("int").alias("mix_copies"))
 
 
+def _raise_rates(slim: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    """Raise each source's rate until its documents' expected copies, none above ``max_copies``, add up to its target.
+
+    Documents at the maximum stay there when the rate rises, so each pass
+    shares what is left of the target among the others, until no more reach it.
+    """
+    before = -1
+    while True:
+        full = F.col("_rate") * F.col("_prefer") >= max_copies
+        left = keyed_join(slim, sources, ["source"], broadcast=fits_broadcast(sources)).groupBy("source").agg(
+            F.count_if(full).alias("_full"), F.coalesce(F.sum(F.when(full, F.col("mix_size"))), F.lit(0)).alias("_taken"),
+            F.sum(F.when(~full, F.col("mix_size") * F.col("_prefer"))).alias("_open")).checkpoint()
+        now = left.agg(F.sum("_full")).first()[0] or 0
+        if now == before:
+            return sources
+        before = now
+        rate = F.try_divide(F.col("mix_target") - max_copies * F.col("_taken"), F.col("_open"))
+        sources = keyed_join(sources, left, ["source"]).withColumn(
+            "_rate", F.greatest("_rate", F.coalesce(rate, F.lit(0.0)))).drop("_full", "_taken", "_open").checkpoint()
+
+
 def _rank(rows: DataFrame, max_copies: int) -> DataFrame:
     """Certain copies, the odds' fraction and the ranking key of each document, scaled into [0, 1)."""
     expected = F.least(F.col("_rate") * F.col("_prefer"), F.lit(float(max_copies)))

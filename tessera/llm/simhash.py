@@ -162,15 +162,15 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, k
     """The rows of ``docs`` without near-duplicates: of each component, the one with the smallest key.
 
     Rows without a key come last.  Of rows that repeat the kept key and text,
-    one stays.
+    one stays.  All columns pass unchanged, whatever their names.
     """
     rows = _classes(docs, shingle, radius, key, text)
     first = F.min(F.struct(F.col("key").isNull(), "key", "same")).alias("first")
-    kept = rows.groupBy("root").agg(first).select(F.col("first.key").alias("_key"), F.col("first.same").alias("_same")).checkpoint()
-    marked = docs.withColumn("_of", F.xxhash64(text))
-    out = marked.join(kept, marked[key].eqNullSafe(F.col("_key")) & (F.col("_of") == F.col("_same")), "left_semi")
+    kept = rows.groupBy("root").agg(first).select(F.col("first.key").alias("kept_key"), F.col("first.same").alias("kept_same")).checkpoint()
+    marked = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("same"))
+    out = marked.join(kept, F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("same") == F.col("kept_same")), "left_semi")
     repeated = rows.groupBy("key", "same").count().filter("count > 1").limit(1).count()
-    return (out.dropDuplicates([key, "_of"]) if repeated else out).drop("_of")
+    return (out.dropDuplicates(["key", "same"]) if repeated else out).select("row.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

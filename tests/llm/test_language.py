@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from tessera.llm import language
 
 
@@ -44,3 +46,10 @@ def test_texts_without_any_label_are_kept(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = language.in_known_language(table)
     assert kept.columns == table.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
+def test_a_much_repeated_text_leaves_room_for_other_languages(spark):
+    copies = spark.range(5_000).select(F.lit("the same text over and over").alias("text"), F.lit("en").alias("lang"))
+    others = spark.range(30).select(F.concat(F.lit("le chat numéro "), "id").alias("text"), F.lit("fr").alias("lang"))
+    net = language.learn_languages(copies.union(others), texts_per_language=20)
+    assert net.languages == ["en", "fr"]

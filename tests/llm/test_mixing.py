@@ -51,6 +51,14 @@ def test_preferred_documents_are_taken_more(spark):
     assert share[0] > 1.5 * share[1]
 
 
+def test_copies_above_the_maximum_go_to_other_documents(spark):
+    """Of ten equal documents one is preferred 1,000 to 1; it may be taken three times only."""
+    table = spark.range(20).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 10, "a").otherwise("b").alias("source"), F.repeat(F.lit("w "), 10).alias("text"))
+    rows = mixing.mix_sources(table, preference=F.when(F.col("doc_id") == 13, 1000.0)).filter("source = 'b'").collect()
+    assert abs(sum(r["mix_size"] * r["mix_copies"] for r in rows) - rows[0]["mix_target"]) <= 5
+    assert {r["doc_id"]: r["mix_copies"] for r in rows}[13] == 3
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "a", "x y"), (1, "a", "x y"), (2, None, ""), (3, "b", "z " * 50_000)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()

@@ -25,3 +25,14 @@ def test_run(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.columns[:2] == ["doc_id", "start"] and packed.count() > 0
     assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 1024
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["lang_pred", "lang_score", "found", "_found", "_key", "_same", "_of", "key", "same", "kept_key", "mix_copies", "mix_size",
+             "mix_source_size", "_copy", "_whole", "_prefer", "col", "row"]
+    rows = [(i, f"text number {i} about the letter {'abcdef'[i % 6] * (i + 1)}", "en", "web", *names) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        assert docs.columns == ["doc_id", "text", "lang", "source", *names]
+        assert [tuple(r) for r in docs.select(*names).distinct().collect()] == [tuple(names)]
