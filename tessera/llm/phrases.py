@@ -27,6 +27,8 @@ from tessera.session import read_table
 
 LONGEST = 4
 BYTES_PER_STEP = 4 << 20
+#: Words whose bytes are spread out to numbers at once, which takes many times their memory.
+WORDS_AT_ONCE = 1 << 15
 #: Bits of the table of frequent fingerprints (8 MB); more bits let fewer others through.
 TABLE_BITS = 26
 #: Leading bits of a fingerprint that are counted apart; fewer bits make the shuffle smaller.
@@ -79,7 +81,11 @@ class Words:
         self.piece = np.searchsorted(np.flatnonzero(kind == _STOP), self.start)
         self.row = np.searchsorted(ends, self.start, "right")
         self.group = group[self.row]
-        self.hash = mixed(fingerprints(_CODE[self.texts], self.start, self.end) + self.group)
+        self.hash = np.zeros(len(self.start), np.uint64)
+        for i in range(0, len(self.start), WORDS_AT_ONCE):
+            start, end = self.start[i:i + WORDS_AT_ONCE], self.end[i:i + WORDS_AT_ONCE]
+            self.hash[i:i + WORDS_AT_ONCE] = fingerprints(_CODE[self.texts[start[0]:end[-1]]], start - start[0], end - start[0])
+        self.hash = mixed(self.hash + self.group)
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and fingerprints of the runs of ``size`` words within a piece."""
@@ -162,6 +168,10 @@ def phrase_texts(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """``first, count, text`` of the distinct listed runs, with ``first`` the first word of one occurrence."""
     length = words.end - words.start
 
+    def same_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        parts = [same_word(a[i:i + WORDS_AT_ONCE], b[i:i + WORDS_AT_ONCE]) for i in range(0, len(a), WORDS_AT_ONCE)]
+        return np.concatenate(parts)
+
     def same_word(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         same = (length[a] == length[b]) & (words.group[a] == words.group[b]) & (a != b)
         a, b = a[same], b[same]
@@ -170,7 +180,7 @@ def phrase_texts(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
         same[same] = np.bincount(np.repeat(np.arange(len(a)), length[a])[differs], minlength=len(a)) == 0
         return same
 
-    word = first_alike(words.hash, lambda a, b: (a == b) | same_word(a, b))
+    word = first_alike(words.hash, lambda a, b: (a == b) | same_words(a, b))
     distinct, place = np.unique(word, return_inverse=True)
     text = words.texts.tobytes()
     names = pa.array([text[i:j] for i, j in zip(words.start[distinct].tolist(), words.end[distinct].tolist())], pa.binary())

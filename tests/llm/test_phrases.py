@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,3 +73,15 @@ def test_documents(spark, small_dir):
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert {t for _, t in got.dtypes} == {"string", "bigint"}
     assert sorted(tuple(r) for r in got.collect()) == brute(docs, 30)
+
+
+def test_memory_for_a_stretch_of_text():
+    text = np.frombuffer(b"".join(b"word%d is here.\n" % (i % 50_000) for i in range(250_000)), np.uint8)
+    table = np.zeros(1 << (phrases.TABLE_BITS - 6), np.uint64)
+    tracemalloc.start()
+    words = phrases.Words(text, np.array([len(text)]), np.zeros(1, np.uint64))
+    phrases.phrase_texts(words, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(words.hash)) == 50_002
+    assert peak < 32 * len(text)
